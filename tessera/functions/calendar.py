@@ -26,6 +26,12 @@ def epoch_date(epoch_seconds: str | Column) -> Column:
     return F.date_from_unix_date(days.try_cast("int"))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    micros_per_day = SECONDS_PER_DAY * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
 def with_calendar(df: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
     """Append ``date``, ``year`` and ``month`` derived from a Unix-seconds column."""
     return (df.withColumn("date", epoch_date(epoch_col))
