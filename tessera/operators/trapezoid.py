@@ -168,17 +168,18 @@ def integrate_series(df: DataFrame, x: str, y: str, by: Sequence[str],
     """
     keys = list(by)
     order = [x, *tie_breakers]
+    carried = [*order, *([y] if y not in order else [])]
     if block_width is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         prev_x = F.lag(x).over(w)
         prev_y = F.lag(y).over(w)
         area = (F.col(x) - prev_x) / F.lit(x_units_per_result) * (F.col(y) + prev_y) / 2
-        return (df.select(*keys, *order, y, area.alias("__area"))
+        return (df.select(*keys, *carried, area.alias("__area"))
                   .groupBy(*keys)
                   .agg(F.count(F.lit(1)).alias("readings"),
                        F.coalesce(F.sum("__area"), F.lit(0.0)).alias("integral")))
     blk = F.floor(F.col(x) / F.lit(block_width)).alias("__blk")
-    keyed = df.select(*keys, *order, y, blk)
+    keyed = df.select(*keys, *carried, blk)
     inner_w = Window.partitionBy(*keys, "__blk").orderBy(*order)
     area = ((F.col(x) - F.lag(x).over(inner_w)) / F.lit(x_units_per_result)
             * (F.col(y) + F.lag(y).over(inner_w)) / 2)
