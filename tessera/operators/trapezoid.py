@@ -84,8 +84,10 @@ def _chunk_rows(jobs: DataFrame, job_id: str, a: str, b: str, n: str, chunk_size
 
 def _per_job(base: DataFrame, per_chunk: DataFrame) -> DataFrame:
     """Add chunk sums per job (a small final aggregate) and keep a row for every job."""
+    undefined = (F.max("undefined") if "undefined" in per_chunk.columns else F.lit(False))
     per_job = per_chunk.groupBy("job_id").agg(
-        F.sum("s").alias("integral"), F.sum("k").cast("bigint").alias("evaluations"))
+        F.when(undefined, F.lit(float("nan"))).otherwise(F.sum("s")).alias("integral"),
+        F.sum("k").cast("bigint").alias("evaluations"))
     return (base.select("job_id").join(per_job, "job_id", "left")
                 .select("job_id", "integral", "evaluations"))
 
@@ -118,6 +120,7 @@ def _chunk_sums(f_np: Callable[[np.ndarray], np.ndarray]):
         for pdf in batches:
             sums = np.empty(len(pdf))
             counts = np.empty(len(pdf), dtype=np.int64)
+            undefined = np.zeros(len(pdf), dtype=bool)
             rows = zip(pdf["a"].to_numpy(), pdf["h"].to_numpy(), pdf["n"].to_numpy(),
                        pdf["lo"].to_numpy(), pdf["hi"].to_numpy())
             for k, (a0, h, n_, lo, hi) in enumerate(rows):
@@ -128,9 +131,13 @@ def _chunk_sums(f_np: Callable[[np.ndarray], np.ndarray]):
                     total -= 0.5 * y[0]
                 if hi == n_:
                     total -= 0.5 * y[-1]
-                sums[k] = total * h
+                value = total * h
+                # Arrow turns NaN into null on the way back, so flag it separately.
+                undefined[k] = bool(np.isnan(value))
+                sums[k] = 0.0 if undefined[k] else value
                 counts[k] = hi - lo + 1
-            yield pd.DataFrame({"job_id": pdf["job_id"].to_numpy(), "s": sums, "k": counts})
+            yield pd.DataFrame({"job_id": pdf["job_id"].to_numpy(), "s": sums, "k": counts,
+                                "undefined": undefined})
     return evaluate
 
 
@@ -149,7 +156,7 @@ def integrate_intervals_vectorized(jobs: DataFrame,
     """
     base, chunks = _chunk_rows(jobs, job_id, a, b, n, chunk_size, tasks)
     per_chunk = chunks.select("job_id", "a", "h", "n", "lo", "hi").mapInPandas(
-        _chunk_sums(f_np), "job_id long, s double, k long")
+        _chunk_sums(f_np), "job_id long, s double, k long, undefined boolean")
     return _per_job(base, per_chunk)
 
 
