@@ -25,7 +25,7 @@ STAND_IN_CLOCK_MS = 5000
 def decoded_messages(spark: SparkSession, data_dir: str,
                      keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Every topic record decoded: ``*keep, <reading fields>, kafka_ts``."""
-    return decode_messages(read_table(spark, data_dir, "sensor_messages"), keep)
+    return decode_messages(read_table(spark, data_dir, "sensor_messages", spread_narrow=True), keep)
 
 
 def stand_in_score(temperature: str | Column = "temperature") -> Column:
@@ -93,7 +93,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_validation(spark: SparkSession, data_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Reason each record is not scorable (null when valid); rejected raw values go to a quarantine."""
-    records = read_table(spark, data_dir, "sensor_messages")
+    records = read_table(spark, data_dir, "sensor_messages", spread_narrow=True)
     judged = decode_messages(records, ("offset", "value")).withColumn("reason", validation_reason())
     target = quarantine_path or fresh_dir(spark, "quarantine", "sensor_messages")
     (judged.filter(F.col("reason").isNotNull()).select("offset", "value", "reason")

@@ -9,6 +9,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; column pruning and filters reach the Parquet scan lazily."""
-    return spark.read.parquet(table_path(data_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    which then also runs every per-row step after it (JSON decoding, for one).
+    Large tables come as many files and row groups, so for them this is a
+    no-op and adds no shuffle. Filters and column pruning still reach the scan
+    below the repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_narrow: bool = False) -> DataFrame:
+    """Read one table; column pruning and filters reach the Parquet scan lazily.
+
+    ``spread_narrow`` spreads a single-task scan over the cores (see :func:`spread`); it
+    pays off before CPU-heavy per-row work such as JSON decoding.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_narrow else df
