@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.integrand import default_antiderivative, default_integrand
 from tessera.operators.trapezoid import integrate_intervals_vectorized, quarantine_jobs
-from tessera.session import work_dir
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 
@@ -20,12 +20,12 @@ def integrate_jobs(spark: SparkSession, data_dir: str, quarantine_path: str | No
     """Trapezoid integral and evaluation count (``n + 1``) for every quadrature job.
 
     Jobs that cannot be integrated still get a row (nulls) and are also written,
-    with the reason, to a quarantine folder (by default under the session's
-    checkpoint folder).
+    with the reason, to a new quarantine folder (by default a fresh folder under
+    the session's checkpoint folder).
     """
     jobs = read_table(spark, data_dir, "integration_jobs")
-    target = quarantine_path or work_dir(spark, "quarantine", "integration_jobs")
-    quarantine_jobs(jobs).write.mode("overwrite").parquet(target)
+    target = quarantine_path or fresh_dir(spark, "quarantine", "integration_jobs")
+    quarantine_jobs(jobs).write.mode("errorifexists").parquet(target)
     kwargs = {"chunk_size": chunk_size} if chunk_size else {}
     return integrate_intervals_vectorized(jobs, **kwargs)
 

@@ -49,8 +49,8 @@ def with_latency(df: DataFrame, process_time: Column | None = None,
                  broker_col: str = "kafka_ts") -> DataFrame:
     """Stamp ``process_time`` (default: now) and latency from the broker time.
 
-    ``latency_ms`` truncates both times to whole seconds before subtracting, as
-    the original service did; ``latency_precise_ms`` keeps millisecond precision.
+    ``latency_ms`` truncates both times to whole seconds before subtracting;
+    ``latency_precise_ms`` keeps millisecond precision.
     """
     stamped = df.withColumn("process_time", process_time if process_time is not None
                             else F.current_timestamp())

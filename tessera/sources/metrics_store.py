@@ -46,9 +46,14 @@ def write_batch_metrics(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def write_training_metrics(df: DataFrame, path: str) -> None:
-    """Overwrite a one-row report as a single CSV file with a header."""
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+def write_training_metrics(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write a one-row report as a single CSV file with a header.
+
+    ``overwrite`` replaces an existing report; pass it only for a folder the
+    caller created itself.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    df.coalesce(1).write.mode(mode).option("header", "true").csv(path)
 
 
 def read_training_metrics(spark: SparkSession, path: str) -> DataFrame:

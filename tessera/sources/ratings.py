@@ -36,9 +36,9 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ratings_csv(df: DataFrame, path: str) -> None:
-    """Write ratings back out as a headerless CSV export (the inverse of the reader)."""
+    """Write ratings as a new headerless CSV export (the inverse of the reader)."""
     (df.select(*[F.col(f.name) for f in RATINGS_SCHEMA.fields])
-       .write.mode("overwrite")
+       .write.mode("errorifexists")
        .option("header", "false")
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
