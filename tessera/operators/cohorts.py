@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import epoch_date, month_range_bounds
+from tessera.functions.calendar import month_range_bounds
 
 ABOVE = "above"
 BELOW = "below"

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import epoch_date, with_calendar
-from tessera.operators.cohorts import (ABOVE, BELOW, cohort_of, filter_period,
-                                       is_measured, pivot_cohorts)
+from tessera.operators.cohorts import ABOVE, BELOW, cohort_of, filter_period, is_measured
 from tessera.operators.welch import with_welch
 from tessera.plans.sql_helpers import student_t_p_sql, utc_date_sql, welch_sql
 from tessera.sources.ratings import read_ratings_csv, read_ratings_table
@@ -127,21 +126,30 @@ def _quarterly(df: DataFrame) -> DataFrame:
               .withColumn("quarter", F.quarter(date)))
 
 
+def _cohort_moments_wide(tagged: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Per group, mean, sample variance and count of each cohort in one grouped aggregate.
+
+    Conditional aggregates keep both cohorts in a single shuffle on the group
+    key (with map-side partial aggregation), instead of grouping by cohort and
+    pivoting in a second shuffle.
+    """
+    aggs = []
+    for c in (ABOVE, BELOW):
+        v = F.when(F.col("cohort") == F.lit(c), F.col("Rating"))
+        aggs += [F.avg(v).alias(f"{c}_mean"), F.var_samp(v).alias(f"{c}_var"),
+                 F.count(v).alias(f"{c}_n")]
+    return tagged.groupBy(*by).agg(*aggs)
+
+
 def ratings_welch_by_quarter(spark: SparkSession, data_dir: str, pivot: float = PIVOT) -> DataFrame:
     """Welch test of above-pivot against below-pivot ratings for every calendar quarter."""
     quarters = _quarterly(read_ratings_table(spark, data_dir))
     tagged = (quarters.select("year", "quarter", "Rating",
                               cohort_of("Rating", pivot).alias("cohort"))
                       .filter(F.col("cohort").isNotNull()))
-    moments = tagged.groupBy("year", "quarter", "cohort").agg(
-        F.avg("Rating").alias("mean"), F.var_samp("Rating").alias("var"),
-        F.count(F.lit(1)).alias("n"))
-    wide = with_welch(pivot_cohorts(moments, ("year", "quarter")), ABOVE, BELOW)
-    return wide.select(
-        "year", "quarter",
-        F.coalesce("above_n", F.lit(0)).alias("above_n"),
-        F.coalesce("below_n", F.lit(0)).alias("below_n"),
-        "above_mean", "below_mean", "t", "df", "p")
+    wide = with_welch(_cohort_moments_wide(tagged, ("year", "quarter")), ABOVE, BELOW)
+    return wide.select("year", "quarter", "above_n", "below_n", "above_mean", "below_mean",
+                       "t", "df", "p")
 
 
 def ratings_welch_by_product(spark: SparkSession, data_dir: str, year: int = YEAR,
@@ -154,10 +162,7 @@ def ratings_welch_by_product(spark: SparkSession, data_dir: str, year: int = YEA
     period = filter_period(read_ratings_table(spark, data_dir), year, first_month, last_month)
     tagged = (period.select("productId", "Rating", cohort_of("Rating", pivot).alias("cohort"))
                     .filter(F.col("cohort").isNotNull() & F.col("productId").isNotNull()))
-    moments = tagged.groupBy("productId", "cohort").agg(
-        F.avg("Rating").alias("mean"), F.var_samp("Rating").alias("var"),
-        F.count(F.lit(1)).alias("n"))
-    wide = (pivot_cohorts(moments, ("productId",))
+    wide = (_cohort_moments_wide(tagged, ("productId",))
             .filter((F.col("above_n") >= 2) & (F.col("below_n") >= 2)))
     return with_welch(wide, ABOVE, BELOW).select(
         "productId", "above_n", "below_n", "above_mean", "below_mean", "t", "df", "p")
