@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language_id, secret_scan, simhash
+from tessera.llm import bpe, decontamination, language_id, secret_scan, simhash, url_filter, warc_zip
 from tessera.llm.splits import held_out
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -74,3 +75,16 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to ZIP-packed web archives and read all records back."""
+    pages = warc_zip.with_first_copies(read_table(spark, data_dir, "pages"))
+    archives = warc_zip.write_archives(pages, fresh_dir(spark, "web_archives"))
+    return warc_zip.read_records(warc_zip.record_places(archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"))
