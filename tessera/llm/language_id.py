@@ -37,7 +37,8 @@ MIN_SHARE = 1e-5
 REMEMBERED_WORDS = 200_000
 UNDETERMINED = "und"
 
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+#: Byte by byte, what a text is read as before it is split into words.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _ORDER_MASKS = [np.uint64((1 << 8 * (k + 1)) - 1) for k in range(MAX_ORDER + 1)]
 
 
@@ -58,13 +59,13 @@ def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
 
 
-def context_counts(docs: DataFrame) -> DataFrame:
+def context_counts(docs: DataFrame, alphabet: bytes = LETTERS) -> DataFrame:
     """Count, per ``lang``, every byte (``code``) with its contexts of all lengths: ``n``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         for rows, texts in text_blocks(batches):
             for lang, text in zip(rows.column(0).to_pylist(), texts):
-                words[lang].update(text.translate(_LETTERS).split())
+                words[lang].update(text.translate(alphabet).split())
             for lang in [x for x, seen in words.items() if len(seen) > REMEMBERED_WORDS]:
                 yield rows_of(lang, words.pop(lang))
         for lang, seen in words.items():
@@ -147,14 +148,20 @@ def train(docs: DataFrame) -> LanguageModel:
     np.add.at(kinds, context, count > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         escapes = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
-        bits = -np.log2(count / (total + kinds)[context])
-    shorter = np.full((len(codes), len(languages)), 8.0)
+        bits = np.where(count > 0, -np.log2(count / (total + kinds)[context]), np.nan)
+    return frozen(languages, codes, bits, contexts, escapes)
+
+
+def frozen(languages: list[str], codes: np.ndarray, bits: np.ndarray, contexts: np.ndarray,
+           escapes: np.ndarray) -> LanguageModel:
+    """Make a model, with NaN ``bits`` filled in: the escape, then the cost after a shorter context."""
+    context = np.searchsorted(contexts, codes >> np.uint64(8))
+    shorter = np.full(bits.shape, 8.0)
     for order in range(MAX_ORDER + 1):
-        own = codes >> np.uint64(8 * order) > 0 if order else codes >= 0
-        own &= codes <= _ORDER_MASKS[order]
+        own = (codes <= _ORDER_MASKS[order]) & ((codes >> np.uint64(8 * order) > 0) | (order == 0))
         if order:
             shorter[own] = bits[np.searchsorted(codes, codes[own] & _ORDER_MASKS[order - 1])]
-        bits[own] = np.where(count[own] > 0, bits[own], escapes[context[own]] + shorter[own])
+        bits[own] = np.where(np.isnan(bits[own]), escapes[context[own]] + shorter[own], bits[own])
     return LanguageModel(languages, codes, bits, contexts, escapes)
 
 
@@ -174,7 +181,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         place: dict[bytes, int] = {}
         bits = np.zeros((0, len(model.languages)))
         for rows, texts in text_blocks(batches):
-            words = [text.translate(_LETTERS).split() if _has_letter(text) else [] for text in texts]
+            words = [text.translate(LETTERS).split() if _has_letter(text) else [] for text in texts]
             new = list(set(chain.from_iterable(words)).difference(place))
             if len(place) + len(new) > REMEMBERED_WORDS:
                 place, bits = {}, bits[:0]

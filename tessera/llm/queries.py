@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language_id, secret_scan, simhash, url_filter, warc_zip
+from tessera.llm import bpe, decontamination, language_id, quality, secret_scan, simhash, toxicity, url_filter, warc_zip
 from tessera.llm.splits import held_out
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
@@ -88,3 +88,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge(read_table(spark, data_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = toxicity.learn(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score(docs, *learned).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or drop every document by its perplexity; documents labelled good are trusted."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality.classify(read_table(spark, data_dir, "documents"), trusted)
