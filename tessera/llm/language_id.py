@@ -48,12 +48,11 @@ def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     The byte is the lowest of the code, the nearest context byte the next. Also returns the
     index of the word that each code belongs to.
     """
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    codes = text[1:].copy()
+    text = np.frombuffer(b" " * MAX_ORDER + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+    codes = text[MAX_ORDER:].copy()
     reaches = np.ones(len(codes), bool)
     for back in range(1, MAX_ORDER + 1):
-        before = np.zeros(len(codes), np.uint64)
-        before[back - 1:] = text[:len(codes) - back + 1]
+        before = text[MAX_ORDER - back:len(text) - back]
         codes |= np.where(reaches, before, np.uint64(0)) << np.uint64(8 * back)
         reaches &= before != 32
     return codes, np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])

@@ -160,7 +160,15 @@ def learn_terms(labelled: DataFrame, model: LanguageModel) -> tuple[dict[str, fl
     found = counts.where((F.col("toxic") > 0) & (share > base) & (F.col("term") != "")).where(
         surprise > math.log(counts.count()) + 3).collect()
     counts.unpersist()
-    return {row["term"]: (row["toxic"] + 0.5) / (row["toxic"] + row["clean"] + 1) for row in found}, base / 10
+    # A beginning that stands for little more than one word would only hit other words.
+    of_one_word = Counter()
+    for row in found:
+        if row["term"].endswith("$"):
+            for n in PREFIXES:
+                start = row["term"][:-1][:n]
+                of_one_word[start] = max(of_one_word[start], row["toxic"])
+    return {row["term"]: (row["toxic"] + 0.5) / (row["toxic"] + row["clean"] + 1) for row in found
+            if row["toxic"] > 1.5 * of_one_word[row["term"]]}, base / 10
 
 
 def calibrated(scores: list[tuple[float, int, int]]) -> dict[float, float]:
