@@ -37,4 +37,5 @@ def parse_int(text: Column) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Timestamp from ISO-8601 text (no zone means UTC); null for other spellings."""
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp"))
+    zoned = F.when(text.rlike(r"T.*(Z|[+-][0-9:]+)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))

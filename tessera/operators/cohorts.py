@@ -49,13 +49,6 @@ def cohort_of(value: str | Column, pivot: float = 3.0) -> Column:
              .when(v < F.lit(pivot), F.lit(BELOW)))
 
 
-def split_cohorts(df: DataFrame, value: str = "Rating", pivot: float = 3.0,
-                  cohort_col: str = "cohort") -> DataFrame:
-    """Tag rows with their cohort and drop rows that belong to none."""
-    return (df.withColumn(cohort_col, cohort_of(value, pivot))
-              .filter(F.col(cohort_col).isNotNull()))
-
-
 def cohort_moments(df: DataFrame, value: str, cohort_col: str = "cohort",
                    by: Sequence[str] = (), distinct: str | None = None) -> DataFrame:
     """Mean, sample variance, row count and (optionally) exact distinct count per cohort.
@@ -74,18 +67,6 @@ def cohort_moments(df: DataFrame, value: str, cohort_col: str = "cohort",
               .agg(*aggs))
 
 
-def cohort_stats(df: DataFrame, value: str = "Rating", pivot: float = 3.0,
-                 distinct: str = "productId", by: Sequence[str] = ()) -> DataFrame:
-    """Per-cohort statistics: ``cohort, mean_rating, var_rating, n, products``."""
-    tagged = df.select(*by, value, distinct, cohort_of(value, pivot).alias("cohort"))
-    return (cohort_moments(tagged, value, "cohort", by, distinct)
-            .select(*by, "cohort",
-                    F.col("mean").alias("mean_rating"),
-                    F.col("var").alias("var_rating"),
-                    "n",
-                    F.col("distinct_n").alias("products")))
-
-
 def pivot_cohorts(moments: DataFrame, by: Sequence[str], first: str = ABOVE,
                   second: str = BELOW, cohort_col: str = "cohort",
                   fields: Sequence[str] = ("mean", "var", "n")) -> DataFrame:

@@ -72,7 +72,7 @@ def _chunk_rows(jobs: DataFrame, job_id: str, a: str, b: str, n: str, chunk_size
     valid = base.filter(job_rejection_reason().isNull())
     chunk = F.lit(chunk_size).cast("bigint")
     chunks = (valid.select(
-                  "job_id", "a", "n",
+                  "job_id", "a", "b", "n",
                   ((F.col("b") - F.col("a")) / F.col("n").cast("double")).alias("h"),
                   F.explode(F.sequence(F.lit(0).cast("bigint"),
                                        F.floor(F.col("n") / chunk).cast("bigint"))).alias("chunk"))
@@ -105,9 +105,11 @@ def integrate_intervals(jobs: DataFrame, f: Callable[[Column], Column] = default
     integrand works.
     """
     base, chunks = _chunk_rows(jobs, job_id, a, b, n, chunk_size, tasks)
-    points = chunks.select("job_id", "chunk", "a", "h", "n",
+    points = chunks.select("job_id", "chunk", "a", "b", "h", "n",
                            F.explode(F.sequence("lo", "hi")).alias("i"))
-    x = F.col("a") + F.col("i").cast("double") * F.col("h")
+    # Rounding must not carry a point past either bound.
+    x = F.when(F.col("i") == F.col("n"), F.col("b")).otherwise(F.greatest(F.least("a", "b"), F.least(
+        F.greatest("a", "b"), F.col("a") + F.col("i").cast("double") * F.col("h"))))
     weight = F.when((F.col("i") == 0) | (F.col("i") == F.col("n")), F.lit(0.5)).otherwise(F.lit(1.0))
     per_chunk = (points.groupBy("job_id", "chunk")
                        .agg((F.sum(weight * f(x)) * F.first("h")).alias("s"),
@@ -121,10 +123,13 @@ def _chunk_sums(f_np: Callable[[np.ndarray], np.ndarray]):
             sums = np.empty(len(pdf))
             counts = np.empty(len(pdf), dtype=np.int64)
             undefined = np.zeros(len(pdf), dtype=bool)
-            rows = zip(pdf["a"].to_numpy(), pdf["h"].to_numpy(), pdf["n"].to_numpy(),
+            rows = zip(pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["h"].to_numpy(), pdf["n"].to_numpy(),
                        pdf["lo"].to_numpy(), pdf["hi"].to_numpy())
-            for k, (a0, h, n_, lo, hi) in enumerate(rows):
-                x = a0 + np.arange(lo, hi + 1, dtype=np.float64) * h
+            for k, (a0, b0, h, n_, lo, hi) in enumerate(rows):
+                # Rounding must not carry a point past either bound.
+                x = np.clip(a0 + np.arange(lo, hi + 1, dtype=np.float64) * h, min(a0, b0), max(a0, b0))
+                if hi == n_:
+                    x[-1] = b0
                 y = f_np(x)
                 total = y.sum()
                 if lo == 0:
@@ -155,7 +160,7 @@ def integrate_intervals_vectorized(jobs: DataFrame,
     task is bounded by ``chunk_size`` points.
     """
     base, chunks = _chunk_rows(jobs, job_id, a, b, n, chunk_size, tasks)
-    per_chunk = chunks.select("job_id", "a", "h", "n", "lo", "hi").mapInPandas(
+    per_chunk = chunks.select("job_id", "a", "b", "h", "n", "lo", "hi").mapInPandas(
         _chunk_sums(f_np), "job_id long, s double, k long, undefined boolean")
     return _per_job(base, per_chunk)
 

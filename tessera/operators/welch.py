@@ -44,26 +44,3 @@ def with_welch(df: DataFrame, first: str, second: str,
     return (df.withColumn("t", t)
               .withColumn("df", dof)
               .withColumn("p", t_test_p_value(F.col("t"), F.col("df"))))
-
-
-def welch_t_test(df: DataFrame, value: str, cohort: str, first: str, second: str,
-                 by: Sequence[str] = ()) -> DataFrame:
-    """Welch test of ``value`` between two cohort labels, one row per ``by`` group.
-
-    ``cohort`` is any column; rows whose cohort is neither label are ignored, as
-    are null or NaN values. Output columns: ``*by``, ``<first>_n``, ``<second>_n``,
-    ``<first>_mean``, ``<second>_mean``, ``<first>_var``, ``<second>_var``, ``t``,
-    ``df``, ``p``.
-    """
-    value_col = F.col(value)
-    tagged = (df.select(*by, value_col.alias("__v"), F.col(cohort).alias("__c"))
-                .filter(F.col("__c").isin(first, second)
-                        & value_col.isNotNull() & ~F.isnan(value_col)))
-    moments = cohort_moments(tagged, "__v", "__c", by)
-    wide = pivot_cohorts(moments, by, first, second, cohort_col="__c")
-    tested = with_welch(wide, first, second)
-    return tested.select(*by,
-                         F.coalesce(F.col(f"{first}_n"), F.lit(0)).alias(f"{first}_n"),
-                         F.coalesce(F.col(f"{second}_n"), F.lit(0)).alias(f"{second}_n"),
-                         f"{first}_mean", f"{second}_mean",
-                         f"{first}_var", f"{second}_var", "t", "df", "p")

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 DEFAULT_BLOCK = 4096
 
 
@@ -35,7 +37,9 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order_col: str, va
     """
     parts = list(partition_by)
     blk = "__block"
-    keyed = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
+    # Two branches start from these rows; the checkpoint keeps them from being made twice.
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size))).checkpoint()
     block_aggs = [F.sum(value_col).alias("__block_sum")]
     block_aggs += [F.min(c).alias(f"__block_min_{c}") for c in extra_partition_min]
     blocks = keyed.groupBy(*parts, blk).agg(*block_aggs)

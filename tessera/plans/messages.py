@@ -25,13 +25,14 @@ STAND_IN_CLOCK_MS = 5000
 def decoded_messages(spark: SparkSession, data_dir: str,
                      keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Every topic record decoded: ``*keep, <reading fields>, kafka_ts``."""
-    return decode_messages(read_table(spark, data_dir, "sensor_messages", spread_narrow=True), keep)
+    return decode_messages(read_table(spark, data_dir, "sensor_messages"), keep)
 
 
 def stand_in_score(temperature: str | Column = "temperature") -> Column:
     """Rule-based alert score in [0, 1] from temperature; null temperature gives null."""
     t = F.col(temperature) if isinstance(temperature, str) else temperature
-    return F.least(F.greatest(t, F.lit(0.0)) / F.lit(200.0), F.lit(1.0))
+    # greatest() and least() pass over nulls, so a missing temperature is kept out of them.
+    return F.when(t.isNotNull(), F.least(F.greatest(t, F.lit(0.0)) / F.lit(200.0), F.lit(1.0)))
 
 
 def predicted_alert(score: Column, threshold: float = 0.5) -> Column:
@@ -93,7 +94,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_validation(spark: SparkSession, data_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Reason each record is not scorable (null when valid); rejected raw values go to a quarantine."""
-    records = read_table(spark, data_dir, "sensor_messages", spread_narrow=True)
+    records = read_table(spark, data_dir, "sensor_messages")
     judged = decode_messages(records, ("offset", "value")).withColumn("reason", validation_reason())
     target = quarantine_path or fresh_dir(spark, "quarantine", "sensor_messages")
     (judged.filter(F.col("reason").isNotNull()).select("offset", "value", "reason")

@@ -16,6 +16,7 @@ from tessera.functions.calendar import epoch_date, with_calendar
 from tessera.operators.cohorts import ABOVE, BELOW, cohort_of, filter_period, is_measured
 from tessera.operators.welch import with_welch
 from tessera.plans.sql_helpers import student_t_p_sql, utc_date_sql, welch_sql
+from tessera.session import fresh_dir
 from tessera.sources.ratings import read_ratings_csv, read_ratings_table
 
 YEAR, FIRST_MONTH, LAST_MONTH, PIVOT = 2014, 4, 6, 3.0
@@ -94,6 +95,30 @@ def ratings_quarter_welch_csv(spark: SparkSession, csv_path: str, year: int = YE
     return _materialise_one_row(spark, report, announce)
 
 
+def ratings_current(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One current rating per user and product: the latest usable one, of equal times the highest.
+
+    Codes lose their outer spaces. Unusable lines go to ``quarantine`` under ``folder`` (by
+    default a new one), with the first reason that applies; the result to ``current``.
+    """
+    lines = read_ratings_table(spark, data_dir).select(
+        F.trim("userId").alias("userId"), F.trim("productId").alias("productId"), "Rating", "timestamp")
+    first, last = 946_684_800, 1_924_991_999  # 2000-01-01 to the end of 2030-12-31, in UTC
+    reason = (F.when(F.coalesce("userId", F.lit("")) == "", "no user")
+              .when(F.coalesce("productId", F.lit("")) == "", "no product")
+              .when(~F.coalesce(F.col("Rating").between(1, 5), F.lit(False)), "rating not from 1 to 5")
+              .when(~F.coalesce(F.col("timestamp").between(first, last), F.lit(False)), "time missing or out of range"))
+    judged = lines.withColumn("reason", reason)
+    folder = folder or fresh_dir(spark, "ratings_current")
+    judged.where("reason is not null").write.parquet(f"{folder}/quarantine")
+    usable = judged.where("reason is null").groupBy("userId", "productId", "timestamp", "Rating").agg(F.lit(1))
+    current = usable.groupBy("userId", "productId").agg(
+        F.max(F.struct("timestamp", "Rating")).alias("latest"), F.count("*").alias("times_rated")).select(
+        "userId", "productId", "latest.Rating", "latest.timestamp", "times_rated")
+    current.write.parquet(f"{folder}/current")
+    return spark.read.parquet(f"{folder}/current")
+
+
 def ratings_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its UTC ``date``, ``year`` and ``month``."""
     return with_calendar(read_ratings_table(spark, data_dir), "timestamp")

@@ -27,8 +27,7 @@ CLASSES = ("NORMAL", "ALERT")
 
 def history_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of every batch payload: ``batch_id, pos, <reading fields>``."""
-    return explode_json_payloads(read_table(spark, data_dir, "sensor_batches", spread_narrow=True), "payload",
-                                 ("batch_id",))
+    return explode_json_payloads(read_table(spark, data_dir, "sensor_batches"), "payload", ("batch_id",))
 
 
 def labelled(readings: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def labelled(readings: DataFrame) -> DataFrame:
 def sensor_payload_explode(spark: SparkSession, data_dir: str,
                            quarantine_path: str | None = None) -> DataFrame:
     """One row per array element of every payload; unparseable payloads go to a quarantine."""
-    batches = read_table(spark, data_dir, "sensor_batches", spread_narrow=True)
+    batches = read_table(spark, data_dir, "sensor_batches")
     target = quarantine_path or fresh_dir(spark, "quarantine", "sensor_batches")
     unparseable_payloads(batches).write.mode("errorifexists").parquet(target)
     return explode_json_payloads(batches, "payload", ("batch_id",))

@@ -24,7 +24,7 @@ BATCH_METRICS_SCHEMA = T.StructType([
 
 
 def read_batch_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a metrics folder written by :func:`write_batch_metrics` (all columns)."""
+    """Scan a metrics folder written by the scoring stream (all columns)."""
     return spark.read.parquet(path)
 
 
@@ -33,19 +33,6 @@ def read_batch_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inference_batches")
 
 
-def write_batch_metrics(df: DataFrame, path: str) -> None:
-    """Write metrics rows partitioned by ``run_id`` and ``batchId``, replacing replays.
-
-    Uses dynamic partition overwrite for this write only: partitions not in
-    ``df`` are left alone, and a batch written twice keeps only its last copy.
-    """
-    (df.coalesce(1).write
-       .mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("run_id", "batchId")
-       .parquet(path))
-
-
 def write_training_metrics(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a one-row report as a single CSV file with a header.
 
@@ -54,7 +41,3 @@ def write_training_metrics(df: DataFrame, path: str, overwrite: bool = False) ->
     """
     mode = "overwrite" if overwrite else "errorifexists"
     df.coalesce(1).write.mode(mode).option("header", "true").csv(path)
-
-
-def read_training_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)

@@ -56,22 +56,33 @@ def typed_reading(text: Column) -> Column:
     )
 
 
-def decode_reading(json_text: Column) -> Column:
-    """Typed reading from one JSON object's text; anything but an object gives all nulls."""
-    is_object = F.ltrim(json_text).startswith("{")
-    parsed = F.from_json(F.when(is_object, json_text), READING_TEXT_SCHEMA)
-    return typed_reading(parsed)
+def _parsed(json_text: Column, kind: str) -> Column:
+    """JSON text read as ``kind``; null for another kind, cut-off text and text after the end.
 
+    The text becomes the only field of an object, so the parser must reach its end.
+    """
+    return F.from_json(F.concat(F.lit('{"value":'), json_text, F.lit("}")), f"value {kind}")["value"]
+
+
+def reading_text(json_text: Column) -> Column:
+    """The fields of one JSON object as text; null for anything but a complete object."""
+    return _parsed(json_text, READING_TEXT_SCHEMA.simpleString())
 
-def payload_elements(payload: Column) -> Column:
-    """The elements of a JSON-array payload, each as JSON text; null unless a complete array."""
-    is_array = F.ltrim(payload).startswith("[")
-    return F.from_json(F.when(is_array, payload), T.ArrayType(T.StringType()))
+
+def payload_texts(payload: Column) -> Column:
+    """The elements of a JSON-array payload as structs of text; null unless a complete array.
+
+    An element that isn't an object gives null. The second way, element by element, only
+    runs for arrays that hold one.
+    """
+    direct = _parsed(payload, f"array<{READING_TEXT_SCHEMA.simpleString()}>")
+    one_by_one = F.transform(_parsed(payload, "array<variant>"), lambda v: reading_text(F.to_json(v)))
+    return F.coalesce(direct, one_by_one)
 
 
 def payload_readings(payload: Column) -> Column:
     """Array of typed readings of a JSON-array payload (null when it does not parse)."""
-    return F.transform(payload_elements(payload), decode_reading)
+    return F.transform(payload_texts(payload), typed_reading)
 
 
 def encode_reading(reading: Column) -> Column:
@@ -87,16 +98,22 @@ def explode_json_payloads(df: DataFrame, payload_col: str = "payload",
     element that is not a JSON object gives a row of nulls. Payloads that are
     not a complete JSON array give no rows (see :func:`unparseable_payloads`).
     """
-    exploded = df.select(*keep, F.posexplode(payload_readings(F.col(payload_col)))
-                         .alias("pos", "__r"))
-    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
-                           *[F.col("__r")[f].alias(f) for f in READING_FIELDS])
+    # The parsed texts get a select of their own, so that each payload is parsed once.
+    parsed = df.select(*keep, payload_texts(F.col(payload_col)).alias("__texts"))
+    exploded = parsed.select(*keep, F.posexplode("__texts").alias("pos", "__text"))
+    return _typed_rows(exploded, [*keep, F.col("pos").cast("int").alias("pos")])
+
+
+def _typed_rows(df: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """Typed reading columns from the struct of text in ``__text``."""
+    reading = typed_reading(F.col("__text"))
+    return df.select(*keep, *[reading[f].alias(f) for f in READING_FIELDS])
 
 
 def unparseable_payloads(df: DataFrame, payload_col: str = "payload",
                          keep: Sequence[str] = ("batch_id", "path")) -> DataFrame:
     """Payloads that are not a complete JSON array, to set aside with their ids."""
-    return (df.filter(payload_elements(F.col(payload_col)).isNull())
+    return (df.filter(payload_texts(F.col(payload_col)).isNull())
               .select(*keep, F.lit("not a complete JSON array").alias("reason")))
 
 
@@ -107,13 +124,7 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("offset",),
     The value is read as UTF-8 text and parsed as one JSON object; junk, empty
     text, ``null`` and arrays give all-null fields. ``kafka_ts`` is the broker time.
     """
-    reading = decode_reading(F.col(value_col).cast("string"))
-    return df.select(*keep, *[reading[f].alias(f) for f in READING_FIELDS],
-                     F.col(time_col).alias("kafka_ts"))
-
-
-def readings_from_text_rows(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed readings from rows holding the reading fields as text (as read from JSON files)."""
-    text = F.struct(*[F.col(f).cast("string").alias(f) for f in READING_FIELDS])
-    reading = typed_reading(text)
-    return df.select(*keep, *[reading[f].alias(f) for f in READING_FIELDS])
+    # The parsed text gets a select of its own, so that each value is parsed once.
+    parsed = df.select(*keep, F.col(time_col).alias("kafka_ts"),
+                       reading_text(F.col(value_col).cast("string")).alias("__text"))
+    return _typed_rows(parsed, [*keep, "kafka_ts"]).select(*keep, *READING_FIELDS, "kafka_ts")

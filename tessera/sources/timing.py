@@ -63,13 +63,17 @@ def parse_timing_sheets(df: DataFrame, content_col: str = "content",
     ``FuncCalls``, optional ``Integrand``), so sheets with and without the
     integrand column parse alike.
     """
-    lines = F.split(F.col(content_col), LINE_BREAK)
-    header_text = F.element_at(lines, 1)
-    exploded = df.select(*keep, header_text.alias("__header_text"),
-                         F.posexplode(lines).alias("__pos", "__line"))
-    rows = exploded.filter((F.trim("__line") != "") & (F.col("__line") != F.col("__header_text")))
-    header = F.transform(F.split("__header_text", ","), lambda h: F.trim(h))
-    fields = F.transform(F.split("__line", ","), lambda v: F.trim(v))
+    def cells(line: Column) -> Column:
+        return F.transform(F.split(line, ","), lambda v: F.trim(v))
+
+    # Each step has a select of its own, so that a header or line is split only once.
+    sheets = df.select(*keep, F.split(F.col(content_col), LINE_BREAK).alias("__lines"))
+    headed = sheets.select(*keep, "__lines", F.element_at("__lines", 1).alias("__header_text"),
+                           cells(F.element_at("__lines", 1)).alias("__header"))
+    exploded = headed.select(*keep, "__header_text", "__header", F.posexplode("__lines").alias("__pos", "__line"))
+    rows = exploded.filter((F.trim("__line") != "") & (F.col("__line") != F.col("__header_text"))).select(
+        *keep, "__header", "__pos", cells(F.col("__line")).alias("__fields"))
+    header, fields = F.col("__header"), F.col("__fields")
     return rows.select(
         *keep,
         (F.col("__pos") + 1).cast("int").alias("line_no"),

@@ -16,7 +16,8 @@ from tessera.operators.windows import running_total
 from tessera.plans import inference as I
 from tessera.plans import integration as G
 from tessera.plans import scaling as S
-from tessera.sources.timing import parse_run_logs, parse_timing_sheets
+from tessera.sources.timing import parse_run_logs, parse_timing_sheets, read_timing_csv
+from tessera.plans.scaling import union_versions
 
 REPORTS = [
     (I.inference_metrics_by_batch, I.INFERENCE_METRICS_BY_BATCH_SQL),
@@ -133,11 +134,9 @@ def test_known_integrals(spark):
 
 def test_integration_error_is_small_for_fine_grids(spark, sf_test):
     checks = G.integration_error_check(spark, sf_test)
-    worst = checks.filter(F.col("abs_error") > 1e-3 * F.abs(F.col("exact"))).count()
     fine = (spark.read.parquet(f"{sf_test}/integration_jobs.parquet")
             .filter("n >= 10000 AND a >= 0 AND b >= 0").select("job_id"))
     assert checks.join(fine, "job_id").filter(F.col("abs_error") > 1e-3).count() == 0
-    assert worst >= 0
 
 
 def test_series_blocks_match_single_window(spark):
@@ -157,3 +156,26 @@ def test_p_values():
     p = student_t_two_tailed([1, 2, 0.5, 1.96], [1, 10, 3.7, 5000])
     for got, want in zip(p, [0.5, 0.073388035, 0.645335633, 0.050051252]):
         assert math.isclose(got, want, rel_tol=1e-7)
+
+
+@pytest.mark.parametrize("chunk", [1 << 17, 64])
+def test_integrals_that_end_at_zero(spark, chunk):
+    """Rounding must not carry the last grid point below zero, where the integrand is undefined."""
+    jobs = spark.createDataFrame([(2 * n + side, *((0.0, 10.0), (10.0, 0.0))[side], n)
+                                  for n in range(1, 3001, 7) for side in (0, 1)] + [(0, -1.0, 0.0, 5)],
+                                 "job_id long, a double, b double, n long")
+    for integrate in (integrate_intervals, integrate_intervals_vectorized):
+        found = {r["job_id"]: r["integral"] for r in integrate(jobs, chunk_size=chunk).collect()}
+        assert math.isnan(found.pop(0))
+        for n in range(1, 3001, 7):
+            assert math.isclose(found[2 * n], -found[2 * n + 1], rel_tol=1e-9)
+
+
+def test_timing_files_joined_by_version(spark, scratch_dir):
+    spark.createDataFrame([("Threads,MinTime(s),FuncCalls",), ("1, 2.5, 100",), ("2, nan, 100",)], "line string").coalesce(
+        1).write.text(f"{scratch_dir}/simple")
+    spark.createDataFrame([("Ranks,MinTime(s),FuncCalls,Integrand",), ("1, 2.0, 90, 3.5",)], "line string").coalesce(
+        1).write.text(f"{scratch_dir}/mpi")
+    rows = union_versions({v: read_timing_csv(spark, f"{scratch_dir}/{v}") for v in ("simple", "mpi")})
+    assert sorted((r["version"], r["workers"], r["min_time_s"], r["func_calls"]) for r in rows.collect()) == [
+        ("mpi", 1, 2.0, 90), ("simple", 1, 2.5, 100), ("simple", 2, None, 100)]

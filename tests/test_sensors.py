@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import math
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,57 +18,9 @@ from tessera.sources.readings import (READING_FIELDS, READING_SCHEMA, decode_mes
                                       explode_json_payloads, payload_readings,
                                       unparseable_payloads)
 from tessera.sources.topic import FolderTopic, RECORD_SCHEMA, write_topic_segments
+from tests_plain import plain_payload, plain_reading
 from tessera.streaming.scoring import StreamPaths, archive_stream, drain, read_predictions
 
-_NUM = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
-_INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
-_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-                  r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
-
-
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v)
-
-
-def _py_reading(obj):
-    """Plain-Python decoding of one element, with the same strict rules."""
-    if not isinstance(obj, dict):
-        return (None,) * 6
-    sid, t, h, p, st, ts = (_text(obj.get(k)) for k in READING_FIELDS)
-
-    def num(x):
-        if x is None or not _NUM.match(x):
-            return None
-        v = float(x)
-        return v if math.isfinite(v) else None
-
-    def ival(x):
-        if x is None or not _INT.match(x):
-            return None
-        v = int(x)
-        return v if -2**31 <= v < 2**31 else None
-
-    def when(x):
-        if x is None or not _ISO.match(x):
-            return None
-        return dt.datetime.fromisoformat(x.replace("Z", "+00:00")).astimezone(
-            dt.timezone.utc).replace(tzinfo=None)
-
-    return (ival(sid), num(t), num(h), num(p), st, when(ts))
-
-
-def _py_payload(text):
-    try:
-        value = json.loads(text)
-    except (ValueError, TypeError):
-        return None
-    return value if isinstance(value, list) and text.lstrip().startswith("[") else None
-
-
 # Made-up payloads for the test: junk, a cut-off array, an object instead of an array,
 # numbers as strings, an id like "S-12", a non-ISO time, a non-object element.
 ODD_PAYLOADS = [
@@ -90,9 +40,9 @@ def test_payload_explode_matches_python(spark):
     got = sorted(tuple(r) for r in explode_json_payloads(df).collect())
     want = []
     for bid, _, payload in ODD_PAYLOADS:
-        arr = _py_payload(payload)
+        arr = plain_payload(payload)
         for pos, obj in enumerate(arr or []):
-            want.append((bid, pos, *_py_reading(obj)))
+            want.append((bid, pos, *plain_reading(obj)))
     assert got == sorted(want)
     assert sorted(r["batch_id"] for r in unparseable_payloads(df).collect()) == [2, 4, 5]
 
@@ -101,8 +51,8 @@ def test_history_payloads_match_python(spark, sf_test):
     batches = spark.read.parquet(f"{sf_test}/sensor_batches.parquet").collect()
     want = []
     for b in batches:
-        for pos, obj in enumerate(_py_payload(b["payload"]) or []):
-            want.append((b["batch_id"], pos, *_py_reading(obj)))
+        for pos, obj in enumerate(plain_payload(b["payload"]) or []):
+            want.append((b["batch_id"], pos, *plain_reading(obj)))
     got = S.history_readings(spark, sf_test).collect()
     assert sorted(tuple(r) for r in got) == sorted(want)
 
@@ -116,7 +66,7 @@ def test_messages_match_python(spark, sf_small):
             obj = json.loads(text) if text.lstrip().startswith("{") else None
         except ValueError:
             obj = None
-        want.append((r["offset"], *_py_reading(obj)))
+        want.append((r["offset"], *plain_reading(obj)))
     got = decode_messages(records).drop("kafka_ts").collect()
     assert sorted(tuple(r) for r in got) == sorted(want)
 
