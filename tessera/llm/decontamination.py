@@ -16,13 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.storage import stored
+from tessera.llm.storage import broadcast_if_small, stored
 
 #: Length of the windows that benchmark items are cut into, in words.
 WINDOW_WORDS = 10
-#: Tables of benchmark words, phrases or matching rows are broadcast up to this many rows
-#: (some tens of MB) and joined by shuffling beyond it.
-BROADCAST_ROWS = 300_000
 #: Term of the posting that ends every document; its position is the number of words.
 END = -1
 
@@ -56,16 +53,11 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     listed = F.coalesce(words(F.col("text")), F.array().cast("array<string>"))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     placed = numbered.select("row", "doc_id", F.posexplode(F.array_append(listed, "")).alias("position", "word"))
-    return stored(placed.join(_sized(known, vocabulary), "word")
+    return stored(placed.join(broadcast_if_small(known, vocabulary), "word")
                   .select("row", "doc_id", "position", "term")
                   .sortWithinPartitions("term", "row", "position"), "postings")
 
 
-def _sized(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast if ``counted``, a stored table it comes from, is small."""
-    return F.broadcast(df) if (counted or df).count() <= BROADCAST_ROWS else df
-
-
 class PhraseSearch:
     """Looks a table of phrases up in the whole texts of a corpus.
 
@@ -88,10 +80,10 @@ class PhraseSearch:
         rarest = stored(self.terms.groupBy("phrase_id", "length").agg(
             F.min(F.struct("postings", "offset", "term")).alias("rarest"))
             .select("phrase_id", "length", "rarest.offset", "rarest.term"), "rarest_terms")
-        self.candidates = stored(self.index.join(_sized(rarest), "term").select(
+        self.candidates = stored(self.index.join(broadcast_if_small(rarest), "term").select(
             "row", "phrase_id", "length", "offset", "position"), "candidates")
         rows = stored(self.candidates.select("row").distinct(), "candidate_rows")
-        self.postings = self.index.join(_sized(rows), "row", "left_semi").select("row", "position", "term")
+        self.postings = self.index.join(broadcast_if_small(rows), "row", "left_semi").select("row", "position", "term")
 
     def exact(self) -> DataFrame:
         """Every occurrence of every phrase: ``row``, ``phrase_id``, ``start`` and ``length``."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.language_id import MAX_ORDER, MIN_SHARE, REMEMBERED_WORDS, LanguageModel, context_counts, frozen
-from tessera.llm.storage import stored, text_blocks
+from tessera.llm.storage import broadcast_if_small, stored, text_blocks
 
 #: Quantile of the trusted documents' perplexity up to which a document is kept.
 KEPT_QUANTILE = 0.995
@@ -133,7 +133,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, kept_quantile: float = KEP
     without a perplexity aren't kept. A language without trusted documents has no threshold
     of its own (see :func:`perplexity`); without any trusted document nothing is kept.
     """
-    trusted_ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+    trusted_ids = stored(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted")
+    trusted_ids = broadcast_if_small(trusted_ids)  # else all texts would be shuffled to find the trusted ones
     model = train(docs.select("doc_id", "text", "lang").join(trusted_ids, "doc_id", "left_semi"))
     scores = stored(perplexity(docs, model), "perplexities")
     limits = scores.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(

@@ -6,10 +6,14 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import fresh_dir
 
+#: Rows of a few numbers or words, some tens of MB, that every task may hold.
+BROADCAST_ROWS = 300_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of the shared working area and read it back.
@@ -23,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast if ``counted``, a stored table it comes from, is small.
+
+    By default ``df`` itself is counted. Beyond :data:`BROADCAST_ROWS` it is joined as usual.
+    """
+    return F.broadcast(df) if (counted or df).count() <= BROADCAST_ROWS else df
+
+
 def schema_with(df: DataFrame, added: str) -> T.StructType:
     """The schema of ``df`` followed by the columns that ``added`` declares."""
     return T.StructType([*df.schema.fields, *T.StructType.fromDDL(added).fields])
