@@ -34,6 +34,7 @@ REMEMBERED = 300_000
 PREFIXES = range(4, 8)
 
 _EDGES = re.compile(r"^([^\w\s])\1\1+|([^\w\s])\2\2+$|^[.,;:?\"'()\[\]{}<>%#&]+|[.,;:?\"'()\[\]{}<>%#&!]+$")
+_PUNCTUATION = ".,;:?\"'()[]{}<>%#&"
 _INNER = re.compile(r"[.,;:?\"'()\[\]{}<>%#&/\\_~=-]+")
 _TRIPLE = re.compile(r"(.)\1\1+")
 _SPACED = re.compile(rb"(?<![^\s])(?:[a-z0-9@$!*] ){2,}[a-z0-9@$!*](?![^\s.,!?])")
@@ -85,6 +86,8 @@ class Restorer:
     def words(self, token: str) -> list[str]:
         """The words in a token (text without white space), restored where they are disguised."""
         token, found = token.lower(), []
+        if (bare := token.strip(_PUNCTUATION)).isalpha() and not _TRIPLE.search(bare):
+            return [bare]  # most tokens: nothing is disguised
         while (bare := _EDGES.sub("", token)) != token:
             token = bare
         parts = [part for part in _INNER.split(token) if part]
