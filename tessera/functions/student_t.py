@@ -1,19 +1,17 @@
 """Two-tailed p-values of Student's t distribution as a vectorised column function.
 
-Spark SQL has no beta or gamma function, so the p-value is computed in an
-Arrow-batched pandas UDF. It runs once per test row (a handful per group), never
-per input record. For ``nu`` degrees of freedom and statistic ``t``::
-
-    p = I_x(nu / 2, 1 / 2),   x = nu / (nu + t^2)
-
-where ``I`` is the regularised incomplete beta function, evaluated with the
-modified Lentz continued fraction. This form avoids the cancellation of
-``2 * (1 - cdf(|t|))`` when ``p`` is tiny.
+Spark SQL has no function for them, so they are computed in an Arrow-batched pandas UDF. It
+runs once per test row (a handful per group), never per input record.
+
+With ``t = sqrt(nu) * sinh(u)`` the density for ``nu`` degrees of freedom is in proportion to
+``cosh(u) ** -nu``, so the p-value is the area under that curve beyond ``u = asinh(|t| /
+sqrt(nu))``, divided by the area beyond 0. Taking the curve's height at ``u`` out of the
+first area leaves two integrals of the same well-behaved kind. No gamma function is needed,
+and tiny p-values and very large ``nu`` lose no digits.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -26,84 +24,33 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDF so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TINY = 1e-300
-_EPS = 1e-15
-_MAX_ITER = 20000
-
-
-def _lgamma(values: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(v) for v in values.ravel()], dtype=float).reshape(values.shape)
-
-
-def _beta_cf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Continued fraction for the incomplete beta function (vectorised Lentz)."""
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    active = np.ones_like(x, dtype=bool)
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(active, h * d * c, h)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(active, h * delta, h)
-        active &= np.abs(delta - 1.0) > _EPS
-        if not active.any():
-            break
-    return h
+# Double-exponential rule for integrals from 0 to infinity whose integrand falls exponentially.
+_STEP = 1 / 32
+_AT = np.arange(-4, 5, _STEP)
+_NODES = np.exp(_AT - np.exp(-_AT))
+_WEIGHTS = _STEP * _NODES * (1 + np.exp(-_AT))
 
 
-def regularized_incomplete_beta(a, b, x) -> np.ndarray:
-    """``I_x(a, b)`` for arrays of ``a > 0``, ``b > 0`` and ``0 <= x <= 1``."""
-    a = np.asarray(a, dtype=float)
-    b = np.asarray(b, dtype=float)
-    x = np.asarray(x, dtype=float)
-    out = np.full(np.broadcast(a, b, x).shape, np.nan)
-    a, b, x = np.broadcast_arrays(a, b, x)
-    ok = (a > 0) & (b > 0) & (x >= 0) & (x <= 1)
-    out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
-    inner = ok & (x > 0) & (x < 1)
-    if inner.any():
-        ai, bi, xi = a[inner], b[inner], x[inner]
-        log_front = (_lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi)
-                     + ai * np.log(xi) + bi * np.log1p(-xi))
-        front = np.exp(log_front)
-        direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-        res = np.empty_like(xi)
-        if direct.any():
-            res[direct] = front[direct] * _beta_cf(ai[direct], bi[direct], xi[direct]) / ai[direct]
-        flip = ~direct
-        if flip.any():
-            res[flip] = 1.0 - front[flip] * _beta_cf(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
-        out[inner] = res
-    return out
+def _tail(dof: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Integral over s > 0 of ``(cosh(u + s) / cosh(u)) ** -dof``, where ``slope`` is tanh(u)."""
+    width = 1 / (np.minimum(dof, np.sqrt(dof)) + dof * slope)
+    s, slope = width[:, None] * _NODES, slope[:, None]
+    near = np.minimum(s, 1.0)
+    growth = np.where(s < 1, np.log1p(2 * np.sinh(near / 2) ** 2 + slope * np.sinh(near)),
+                      s + np.log((1 + slope + (1 - slope) * np.exp(-2 * s)) / 2))
+    return width * (np.exp(-dof[:, None] * growth) @ _WEIGHTS)
 
 
 def student_t_two_tailed(t, dof) -> np.ndarray:
     """Two-tailed p-value ``P(|T| >= |t|)`` for ``T ~ Student(dof)``; NaN when undefined."""
-    t = np.asarray(t, dtype=float)
-    dof = np.asarray(dof, dtype=float)
-    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
-        x = dof / (dof + t * t)
-        p = regularized_incomplete_beta(dof / 2.0, np.full_like(dof, 0.5), x)
-    p = np.where(np.isinf(t) & (dof > 0), 0.0, p)
+    t, dof = np.broadcast_arrays(np.abs(np.asarray(t, dtype=float)), np.asarray(dof, dtype=float))
+    p = np.where(np.isinf(t) & (dof > 0), 0.0, np.nan)
+    known = np.isfinite(t) & np.isfinite(dof) & (dof > 0)
+    t, dof = t[known], dof[known]
+    ratio = t / np.sqrt(dof)
+    cosh = np.hypot(1, ratio)
+    log_cosh = np.where(ratio < 1, np.log1p(np.minimum(ratio, 1) ** 2) / 2, np.log(cosh))
+    p[known] = np.exp(-dof * log_cosh) * _tail(dof, ratio / cosh) / _tail(dof, np.zeros_like(dof))
     return np.clip(p, 0.0, 1.0)
 
 

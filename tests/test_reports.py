@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -158,6 +159,16 @@ def test_p_values():
         assert math.isclose(got, want, rel_tol=1e-7)
 
 
+@pytest.mark.parametrize("t", [0, 1e-9, 0.3, 1.96, 8, 37])
+def test_p_values_in_closed_form(t):
+    """One, two and very many degrees of freedom (the normal distribution) have formulas."""
+    p = student_t_two_tailed(-t, [1, 2, 1e15])
+    root = math.sqrt(2 + t * t)
+    wanted = [math.atan2(1, t) * 2 / math.pi, 2 / (root * (root + t)), math.erfc(t / math.sqrt(2))]
+    assert all(math.isclose(got, want, rel_tol=1e-9) for got, want in zip(p, wanted))
+    assert np.isnan(student_t_two_tailed([t, math.nan, t], [0, 5, math.nan])).all()
+
+
 @pytest.mark.parametrize("chunk", [1 << 17, 64])
 def test_integrals_that_end_at_zero(spark, chunk):
     """Rounding must not carry the last grid point below zero, where the integrand is undefined."""
