@@ -25,7 +25,7 @@ BATCH_METRICS_SCHEMA = T.StructType([
 
 def read_batch_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Scan a metrics folder written by the scoring stream (all columns)."""
-    return spark.read.parquet(path)
+    return spark.read.schema(BATCH_METRICS_SCHEMA).parquet(path)
 
 
 def read_batch_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from tessera.plans import messages as M
 from tessera.plans import models as MM
 from tessera.plans import sensors as S
 from tessera.sources.history import read_json_history, write_json_history
+from tessera.sources.metrics_store import read_batch_metrics
 from tessera.sources.readings import (READING_FIELDS, READING_SCHEMA, decode_messages,
                                       explode_json_payloads, payload_readings,
                                       unparseable_payloads)
 from tessera.sources.topic import FolderTopic, RECORD_SCHEMA, write_topic_segments
 from tests_plain import plain_payload, plain_reading
-from tessera.streaming.scoring import StreamPaths, archive_stream, drain, read_predictions
+from tessera.streaming.scoring import BatchSink, StreamPaths, archive_stream, drain, read_predictions
 
 # Made-up payloads for the test: junk, a cut-off array, an object instead of an array,
 # numbers as strings, an id like "S-12", a non-ISO time, a non-object element.
@@ -188,6 +189,18 @@ def test_stream_resume_equals_batch(spark, sf_small, small_model, scratch_dir):
     assert metrics.agg(F.sum("count")).first()[0] == batch.count()
 
 
+def test_throughput_goes_on_after_a_stop(spark, scratch_dir):
+    """A million rows in 1,000 seconds before the stop outweigh ten rows after it."""
+    paths = StreamPaths.under(scratch_dir)
+    spark.sql("SELECT 'a' run_id, 0L batchId, 1000000L count, 1D avgLatency, 0D alertPct, 1000D throughput, "
+              "current_timestamp() written_at").write.partitionBy("run_id", "batchId").parquet(paths.metrics)
+    rows = spark.range(10).selectExpr("id AS offset", "1D AS prediction", "5L AS latency_ms")
+    for run in ("a", "b"):
+        BatchSink(paths, run)(rows, 1)
+    rates = dict(read_batch_metrics(spark, paths.metrics).where("batchId = 1").select("run_id", "throughput").collect())
+    assert 800 < rates["a"] <= 1000.01 and rates["b"] < 800
+
+
 def test_archive_has_each_offset_once(spark, sf_small, scratch_dir):
     records = spark.read.parquet(f"{sf_small}/sensor_messages.parquet")
     topic = FolderTopic(f"{scratch_dir}/topic")
