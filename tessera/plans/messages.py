@@ -20,6 +20,7 @@ from tessera.sources.tables import read_table
 ALERT, NORMAL = "ALERT", "NORMAL"
 STAND_IN_BATCH = 1000
 STAND_IN_CLOCK_MS = 5000
+DAY_MICROS = 86_400_000_000
 
 
 def decoded_messages(spark: SparkSession, data_dir: str,
@@ -200,8 +201,33 @@ def sensor_temperature_integral(spark: SparkSession, data_dir: str) -> DataFrame
                 .select("sensor_id", "ts", "temperature")
                 .dropDuplicates(["sensor_id", "ts", "temperature"]))
     day = utc_date("ts")
-    day_start = F.unix_date(day).cast("bigint") * F.lit(86_400_000_000)
+    day_start = F.unix_date(day).cast("bigint") * F.lit(DAY_MICROS)
     hours = (F.unix_micros("ts") - day_start) / F.lit(3.6e9)
     series = readings.select("sensor_id", day.alias("day"), hours.alias("hour"), "temperature")
     return integrate_series(series, "hour", "temperature", ["sensor_id", "day"],
                             block_width=1.0, tie_breakers=["temperature"])
+
+
+def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's unbroken runs of alerts, with peak temperature and the next normal moment.
+
+    Messages with one sensor and time are one moment, an alert if any of them is. The number
+    of normal moments so far numbers the runs; it is counted day by day, so no task sorts all
+    moments of a sensor.
+    """
+    is_alert = F.col("status") == ALERT
+    moments = (decoded_messages(spark, data_dir)
+               .filter(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
+                       & F.col("status").isin(ALERT, NORMAL))
+               .groupBy("sensor_id", "ts")
+               .agg(F.min(F.when(is_alert, 0).otherwise(1)).alias("normal"),
+                    F.max(F.when(is_alert, F.col("temperature"))).alias("temperature"))
+               .withColumn("micros", F.unix_micros("ts")))
+    counted = running_total(moments, ["sensor_id"], "micros", "normal", "normals", block_size=DAY_MICROS)
+    # A normal moment ends the run before it, so it is grouped with that one.
+    alert_ts = F.when(F.col("normal") == 0, F.col("ts"))
+    return (counted.groupBy("sensor_id", (F.col("normals") - F.col("normal")).alias("episode"))
+            .agg(F.min(alert_ts).alias("started_at"), F.max(alert_ts).alias("ended_at"),
+                 F.count(alert_ts).alias("moments"), F.max("temperature").alias("max_temperature"),
+                 F.min(F.when(F.col("normal") == 1, F.col("ts"))).alias("recovered_at"))
+            .filter(F.col("moments") > 0).drop("episode"))

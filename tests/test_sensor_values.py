@@ -77,6 +77,27 @@ def test_temperature_integrals(spark, sf_test, topic):
         assert r["readings"] == count and math.isclose(r["integral"], area, rel_tol=1e-6, abs_tol=1e-6)
 
 
+def test_alert_episodes(spark, sf_test, topic):
+    used = topic[topic.status.isin(["ALERT", "NORMAL"])].dropna(subset=["sensor_id", "ts"])
+    want = []
+    for sensor, of_sensor in used.groupby("sensor_id"):
+        current = None
+        for ts, moment in of_sensor.groupby("ts"):
+            alerts = moment[moment.status == "ALERT"]
+            if len(alerts):
+                if current is None:
+                    current = [sensor, ts, ts, 0, [], None]
+                    want.append(current)
+                current[2], current[3] = ts, current[3] + 1
+                current[4] += alerts.temperature.dropna().tolist()
+            elif current:
+                current[5], current = ts, None
+    rows = messages.sensor_alert_episodes(spark, sf_test).collect()
+    assert max(r["moments"] for r in rows) > 1
+    assert sorted(tuple(r)[:3] for r in rows) == [tuple(w[:3]) for w in want]
+    assert {tuple(r) for r in rows} == {(*w[:4], max(w[4], default=None), w[5]) for w in want}
+
+
 def test_statistics_by_class(spark, sf_test, history):
     known = history[history.status.isin(["ALERT", "NORMAL"])]
     for r in sensors.sensor_feature_welch(spark, sf_test).collect():
