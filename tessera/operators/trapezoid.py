@@ -165,6 +165,40 @@ def integrate_intervals_vectorized(jobs: DataFrame,
     return _per_job(base, per_chunk)
 
 
+def settled_integral(a: float, b: float, f_np: Callable[[np.ndarray], np.ndarray] = default_integrand_np,
+                     tolerance: float = 1e-8, max_intervals: int = 1 << 30) -> tuple[int | None, float | None]:
+    """Double the intervals until the integral changes by at most ``tolerance`` of itself.
+
+    Returns the intervals and the integral. Each doubling evaluates only the new points, a
+    block at a time. Both are None if the integral isn't finite, or hasn't settled at
+    ``max_intervals`` because its positive and negative parts cancel out.
+    """
+    low, width, n = min(a, b), abs(b - a), 1
+    total = width * float(f_np(np.array([a, b])).sum()) / 2
+    while np.isfinite(total) and n < max_intervals:
+        new = sum(float(f_np(low + width * ((np.arange(at, min(n, at + (1 << 20))) + 0.5) / n)).sum())
+                  for at in range(0, n, 1 << 20))
+        before, total, n = total, (total + width * new / n) / 2, 2 * n
+        if abs(total - before) <= tolerance * abs(total):
+            return n, total if a <= b else -total
+    return None, None
+
+
+def integrate_until_settled(jobs: DataFrame) -> DataFrame:
+    """``intervals`` and ``integral`` (see :func:`settled_integral`) for each job's ``a`` and ``b``."""
+    def settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [settled_integral(a, b) for a, b in zip(batch["a"], batch["b"])]
+            yield pd.DataFrame({"job_id": batch["job_id"],
+                                "intervals": pd.array([n for n, _ in found], dtype="Int64"),
+                                "integral": pd.array([x for _, x in found], dtype="Float64")})
+
+    # Few rows cause much work, so they are spread over more tasks than their files would give.
+    tasks = 4 * jobs.sparkSession.sparkContext.defaultParallelism
+    return jobs.select("job_id", "a", "b").repartition(tasks, "job_id").mapInPandas(
+        settled, "job_id long, intervals long, integral double")
+
+
 def integrate_series(df: DataFrame, x: str, y: str, by: Sequence[str],
                      x_units_per_result: float = 1.0, block_width: float | None = None,
                      tie_breakers: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.integrand import default_antiderivative, default_integrand
-from tessera.operators.trapezoid import integrate_intervals_vectorized, quarantine_jobs
+from tessera.operators.trapezoid import integrate_intervals_vectorized, integrate_until_settled, quarantine_jobs
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def integration_error_check(spark: SparkSession, data_dir: str,
                              F.abs(F.col("integral") - F.col("exact")).alias("abs_error")))
 
 
+def integration_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many intervals each job's bounds need before the integral settles, and its value then."""
+    return integrate_until_settled(read_table(spark, data_dir, "integration_jobs"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _F = "(20.4 + pow({x}, 1.2) / 3.1 - {x} / ln(3.0))"

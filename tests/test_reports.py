@@ -153,6 +153,25 @@ def test_series_blocks_match_single_window(spark):
     assert math.isclose(one["s"]["integral"], 1.0 + 1.25 + 2.25 + 0.0 + 3.125, rel_tol=1e-12)
 
 
+def test_intervals_until_integrals_settle(spark, sf_small):
+    def area(a, b, n):
+        x = np.linspace(a, b, n + 1)
+        return np.trapezoid(20.4 + x ** 1.2 / 3.1 - x / math.log(3), x)
+
+    bounds = {r["job_id"]: (r["a"], r["b"]) for r in spark.read.parquet(f"{sf_small}/integration_jobs.parquet").collect()}
+    rows = G.integration_convergence(spark, sf_small).collect()
+    assert sorted(r["job_id"] for r in rows) == sorted(bounds)
+    for job, n, integral in rows:
+        a, b = bounds[job]
+        if b is None or min(a, b) < 0:
+            assert n is None and integral is None
+            continue
+        want = 2
+        while abs(area(a, b, want) - area(a, b, want // 2)) > 1e-8 * abs(area(a, b, want)):
+            want *= 2
+        assert n == want and math.isclose(integral, area(a, b, want), rel_tol=1e-9)
+
+
 def test_p_values():
     p = student_t_two_tailed([1, 2, 0.5, 1.96], [1, 10, 3.7, 5000])
     for got, want in zip(p, [0.5, 0.073388035, 0.645335633, 0.050051252]):
