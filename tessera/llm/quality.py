@@ -4,7 +4,7 @@ The model writes text byte by byte, each after up to four others of the same wor
 learns from trusted documents only. Its counts, continuation counts and discounts are
 DataFrames keyed by language and n-gram, so every step of the estimate is a join or a sum
 that Spark spreads by key. A document whose perplexity lies above a high quantile of the
-trusted documents in its language is unlike them.
+trusted documents of its language and length is unlike them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.language_id import MAX_ORDER, MIN_SHARE, REMEMBERED_WORDS, LanguageModel, context_counts, frozen
@@ -22,6 +22,8 @@ from tessera.llm.storage import broadcast_if_small, stored, text_blocks
 
 #: Quantile of the trusted documents' perplexity up to which a document is kept.
 KEPT_QUANTILE = 0.995
+#: Trusted documents that a length class needs for a threshold of its own.
+LEAST_TRUSTED = 20
 #: Digits count as one, everything else as itself: case and symbols tell clean text from junk.
 ALPHABET = bytes(48 if 48 <= c <= 57 else 32 if c == 0 else c for c in range(256))
 
@@ -90,8 +92,9 @@ def train(trusted: DataFrame) -> LanguageModel:
 
 
 def perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``perplexity`` per byte of every row's whole ``text``.
+    """``doc_id``, ``lang``, ``size`` and the ``perplexity`` per byte of every row's whole ``text``.
 
+    ``size`` counts the bytes that the model writes: words, and a space after each.
     A language that is null or unknown to the model is replaced by the known one that fits
     the text best. Null texts, and texts of white space only, have no perplexity (null).
     """
@@ -110,6 +113,7 @@ def perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
             place.update(zip(new, range(len(place), len(place) + len(new))))
             bits = np.concatenate([bits, model.word_bits(new)])
             langs, found = rows.column(1).to_pylist(), []
+            sizes = [sum(map(len, own)) + len(own) for own in words]
             for i, own in enumerate(words):
                 if not own or not model.languages:
                     found.append(None)
@@ -117,19 +121,46 @@ def perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 total = bits[np.fromiter(map(place.__getitem__, own), np.int64, len(own))].sum(axis=0)
                 if langs[i] not in model.languages:
                     langs[i] = model.languages[int(total.argmin())]
-                found.append(float(2 ** (total[model.languages.index(langs[i])] / (sum(map(len, own)) + len(own)))))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(langs, pa.string()),
-                                              pa.array(found, pa.float64())], ["doc_id", "lang", "perplexity"])
+                found.append(float(2 ** (total[model.languages.index(langs[i])] / sizes[i])))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(langs, pa.string()), pa.array(sizes, pa.int64()),
+                 pa.array(found, pa.float64())], ["doc_id", "lang", "size", "perplexity"])
 
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
-        scored, "doc_id long, lang string, perplexity double")
+        scored, "doc_id long, lang string, size long, perplexity double")
+
+
+def thresholds(trusted: DataFrame, kept_quantile: float) -> DataFrame:
+    """The quantile of ``perplexity`` for each ``lang``, as ``limits`` by ``length_class``.
+
+    Short texts vary far more than long ones, so each length class has its own. The limit
+    without a class covers all lengths; it serves languages where every class has too few texts.
+    """
+    classes = F.explode(F.array(_length_class(), F.lit(None).cast("int")))
+    return trusted.where("perplexity is not null").select("lang", "perplexity", classes.alias("length_class")).groupBy(
+        "lang", "length_class").agg(
+        F.percentile_approx("perplexity", F.lit(kept_quantile), F.lit(100_000)).alias("threshold"),
+        F.count("*").alias("texts")).where(F.col("length_class").isNull() | (F.col("texts") >= LEAST_TRUSTED)).groupBy(
+        "lang").agg(F.collect_list(F.struct("length_class", "threshold")).alias("limits"))
+
+
+def _length_class() -> Column:
+    """Texts of one class differ in ``size`` by less than a factor of four."""
+    return F.floor(F.log2("size") / 2).cast("int")
+
+
+def _nearest_limit() -> Column:
+    """The threshold of the class nearest to the text's own, of two the shorter one's."""
+    return F.array_min(F.transform("limits", lambda limit: F.struct(
+        F.coalesce(F.abs(limit["length_class"] - _length_class()), F.lit(99)).alias("distance"),
+        limit["length_class"].alias("length_class"), limit["threshold"].alias("threshold"))))["threshold"]
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, kept_quantile: float = KEPT_QUANTILE) -> DataFrame:
     """Judge documents (``doc_id``, ``text``, ``lang``) by those in ``trusted_ids`` (``doc_id``).
 
     Returns a row for each row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, the
-    ``threshold`` of the language, and ``keep``: whether the perplexity is at most that. Texts
+    ``threshold`` for its language and length, and ``keep``: whether the perplexity is at most that. Texts
     without a perplexity aren't kept. A language without trusted documents has no threshold
     of its own (see :func:`perplexity`); without any trusted document nothing is kept.
     """
@@ -137,8 +168,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, kept_quantile: float = KEP
     trusted_ids = broadcast_if_small(trusted_ids)  # else all texts would be shuffled to find the trusted ones
     model = train(docs.select("doc_id", "text", "lang").join(trusted_ids, "doc_id", "left_semi"))
     scores = stored(perplexity(docs, model), "perplexities")
-    limits = scores.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(
-        F.percentile_approx("perplexity", F.lit(kept_quantile), F.lit(100_000)).alias("threshold"))
-    return scores.join(limits, "lang", "left").select(
+    limits = thresholds(scores.join(trusted_ids, "doc_id", "left_semi"), kept_quantile)
+    return scores.join(F.broadcast(limits), "lang", "left").withColumn("threshold", _nearest_limit()).select(
         "doc_id", "lang", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("keep"))
