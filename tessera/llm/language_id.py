@@ -58,13 +58,13 @@ def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
 
 
-def context_counts(docs: DataFrame, alphabet: bytes = LETTERS) -> DataFrame:
+def context_counts(docs: DataFrame) -> DataFrame:
     """Count, per ``lang``, every byte (``code``) with its contexts of all lengths: ``n``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
         for rows, texts in text_blocks(batches):
             for lang, text in zip(rows.column(0).to_pylist(), texts):
-                words[lang].update(text.translate(alphabet).split())
+                words[lang].update(text.translate(LETTERS).split())
             for lang in [x for x, seen in words.items() if len(seen) > REMEMBERED_WORDS]:
                 yield rows_of(lang, words.pop(lang))
         for lang, seen in words.items():
@@ -78,8 +78,13 @@ def context_counts(docs: DataFrame, alphabet: bytes = LETTERS) -> DataFrame:
             [pa.array([lang] * len(distinct), pa.string()), pa.array(distinct.view(np.int64)),
              pa.array(n.astype(np.int64))], ["lang", "code", "n"])
 
-    longest = docs.where("lang is not null").select("lang", "text").mapInArrow(
-        counted, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    return with_shorter_contexts(docs.where("lang is not null").select("lang", "text").mapInArrow(
+        counted, "lang string, code long, n long"))
+
+
+def with_shorter_contexts(longest: DataFrame) -> DataFrame:
+    """Sum ``n`` by ``lang`` and ``code``, and count each code for all its shorter contexts too."""
+    longest = longest.groupBy("lang", "code").agg(F.sum("n").alias("n"))
     orders = F.array(*(F.when(F.lit(k == 0) | (F.shiftright("code", 8 * k) > 0),
                               F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1)) for k in range(MAX_ORDER + 1)))
     return (longest.select("lang", "n", F.explode(orders).alias("code")).where("code is not null")
@@ -99,6 +104,15 @@ class LanguageModel:
     def word_bits(self, words: list[bytes]) -> np.ndarray:
         """Code length of each word, with the space after it, under every language."""
         codes, word = _codes(words)
+        spent = self.code_bits(codes)
+        total = np.zeros((len(words), len(self.languages)))
+        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else []
+        if len(words):
+            total = np.add.reduceat(spent, starts, axis=0)
+        return total
+
+    def code_bits(self, codes: np.ndarray) -> np.ndarray:
+        """Code length of each byte after its context, under every language."""
         spent = np.zeros((len(codes), len(self.languages)))
         todo = np.arange(len(codes))
         for order in range(MAX_ORDER, -1, -1):
@@ -112,11 +126,7 @@ class LanguageModel:
             spent[todo[escaped]] += self.escapes[context[escaped]]
             todo = todo[~known]
         spent[todo] += 8
-        total = np.zeros((len(words), len(self.languages)))
-        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else []
-        if len(words):
-            total = np.add.reduceat(spent, starts, axis=0)
-        return total
+        return spent
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
