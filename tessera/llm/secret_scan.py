@@ -34,10 +34,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private|secret)[_\x20-]?key"""
-    r"""|passwort|kennwort|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\bis\b)\x20*["'`]?([^\s"'`<>]{6,})""",
-    re.IGNORECASE)
+_NAMED = (
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private|secret)[_\x20-]?key"""
+    r"""|passwort|kennwort|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\bis\b)\x20*["'`]?""")
+_VALUE = r"""([^\s"'`<>]{6,})"""
+_CONTEXT = re.compile(r"\b" + _NAMED + _VALUE, re.IGNORECASE)
 #: One of these stands in every text, lower-cased, that the two patterns above match.
 _CONTEXT_MARKS = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"kennwort", b"contrase")
 
@@ -146,12 +147,15 @@ def learn_word_costs(docs: DataFrame, min_share: float = MIN_WORD_SHARE) -> dict
     """Rank the words of a corpus by how often they occur, over all documents.
 
     Returns the logarithm of each rank. Only words with at least ``min_share`` of all
-    occurrences come to the driver.
+    occurrences come to the driver. Values in a credential context, and runs that mix letters
+    and digits, teach no words: a secret that many documents share stays hard to guess.
     """
-    counts = stored(docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(
+    prose = F.regexp_replace("text", f"(?iU)({_NAMED}){_VALUE}", "$1 ")
+    counts = stored(docs.select(F.explode(words(prose)).alias("word")).groupBy("word").agg(
         F.count("*").alias("n")), "word_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where((F.col("n") >= total * min_share) & F.length("word").between(2, LONGEST_WORD))
+    known = counts.where((F.col("n") >= total * min_share) & F.length("word").between(2, LONGEST_WORD)
+                         & ~(F.col("word").rlike(r"\p{L}") & F.col("word").rlike(r"\p{N}")))
     ranked = sorted(known.collect(), key=lambda row: (-row["n"], row["word"]))
     costs = {row["word"]: math.log10(len(COMMON_CHOICES) + rank) for rank, row in enumerate(ranked, 1)}
     return costs | {word: math.log10(rank) for rank, word in enumerate(COMMON_CHOICES, 1)}
