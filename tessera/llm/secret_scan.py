@@ -35,10 +35,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMED = (
-    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private|secret)[_\x20-]?key"""
-    r"""|passwort|kennwort|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\bis\b)\x20*["'`]?""")
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?"""
+    r"""|(?:secret[_\x20-]?)?(?:api|access|private|secret)[_\x20-]?key|passwort|kennwort|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\bis\b)\x20*["'`]?""")
 _VALUE = r"""([^\s"'`<>]{6,})"""
-_CONTEXT = re.compile(r"\b" + _NAMED + _VALUE, re.IGNORECASE)
+#: Names may have a prefix that ends in an underscore, as in DB_PASSWORD.
+_CONTEXT = re.compile(r"(?<![^\W_])" + _NAMED + _VALUE, re.IGNORECASE)
 #: One of these stands in every text, lower-cased, that the two patterns above match.
 _CONTEXT_MARKS = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key", b"kennwort", b"contrase")
 
