@@ -11,12 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language_id, quality, secret_scan, simhash, toxicity, url_filter, warc_zip
+from tessera.llm import (bpe, collocations, decontamination, language_id, packing, quality, secret_scan, simhash, toxicity,
+                         url_filter, warc_zip)
 from tessera.llm.splits import held_out
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -102,3 +104,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or drop every document by its perplexity; documents labelled good are trusted."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
     return quality.classify(read_table(spark, data_dir, "documents"), trusted)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 2048; the place of every piece."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        pieces = packing.pack(read_table(spark, data_dir, "documents").select("doc_id", "text"), file.read())
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language by their cohesion."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
