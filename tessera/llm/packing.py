@@ -8,6 +8,7 @@ places of the stream, so that only the last sequence can be short.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +23,9 @@ from tokenizers import Tokenizer
 from tessera.llm.storage import stored, text_blocks
 
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+#: Where a letter or digit ends and marks begin.
+_BEFORE_MARKS = re.compile(rb"(?<=[a-z0-9])(?=[.,;:!?#%&*)])")
 _PLACE = "part long, tokens_before long, doc_tokens long, ids array<int>"
 _PIECE = "start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -30,23 +33,46 @@ _PIECE = "start long, length long, ids array<int>, ids_crc32 long, doc_tokens lo
 class WordIds:
     """Token ids of texts, found word by word.
 
-    For tokenizers that drop white space and let no token reach across it, so that each
-    distinct word is encoded once. ``definition`` is the text of the tokenizer's JSON file.
+    For tokenizers that ignore case and white space and let no token reach across white space,
+    or from a letter to a mark, so that each distinct word is encoded once. ``definition`` is
+    the text of the tokenizer's JSON file. Every text is followed by ``end``.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes], end: bytes = b"") -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian 32-bit numbers, followed by ``end``."""
-        words = [text.split() for text in texts]
+    def __init__(self, definition: str, end: list[int]):
+        self.tokenizer, self.end = Tokenizer.from_str(definition), np.array(end, np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with one known word, a line end, which stands for the end ids."""
+        self.known, self.ids, self.sizes = {b"\n": 0}, self.end, np.array([len(self.end)])
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts in a row, and how many each text has."""
+        words = [[*_spaced(text).split(), b"\n"] for text in texts]
+        last = np.cumsum([len(own) for own in words]) - 1
+        coded = pa.array([word for own in words for word in own], pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        size = self.sizes[word]
+        ends = np.cumsum(size)
+        begins = np.cumsum(self.sizes) - self.sizes
+        places = np.arange(ends[-1]) + np.repeat(begins[word] - ends + size, size)
+        return self.ids[places], np.diff(ends[last], prepend=0)
+
+    def _learn(self, words: list[bytes]) -> None:
         if len(self.known) >= REMEMBERED:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        found = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<i4").tobytes()) for word, x in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, own)) + end for own in words]
+            self._forget()
+        new = [word for word in words if word not in self.known]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.sizes = np.append(self.sizes, np.array([len(ids) for ids in found], np.int64))
+        self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.int32))
+
+
+def _spaced(text: bytes) -> bytes:
+    """The text in lower case with marks apart from words, unless it may hold a special token."""
+    return text if b"<|" in text else _BEFORE_MARKS.sub(b" ", text.lower())
 
 
 def _columns_beside(docs: DataFrame, added: str) -> list[str]:
@@ -62,16 +88,15 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     schema = T.StructType([*docs.select(keep).schema.fields, *T.StructType.fromDDL(_PLACE).fields])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(shared.value), np.array([end_id], "<i4").tobytes()
+        words = WordIds(shared.value, [end_id])
         part, before = TaskContext.get().partitionId(), 0
-        for rows, texts in text_blocks(batches, max_bytes=2 << 20):
-            ids = words.encode(texts, end)
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        for rows, texts in text_blocks(batches):
+            ids, sizes = words.encode(texts)
+            ends = np.append(0, np.cumsum(sizes))
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(rows.schema.get_field_index(name)) for name in keep),
-                 pa.array(np.full(len(ids), part)), pa.array(before + ends[:-1]), pa.array(np.diff(ends)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)], schema.names)
+                 pa.array(np.full(len(sizes), part)), pa.array(before + ends[:-1]), pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], schema.names)
             before += int(ends[-1])
 
     return docs.select(*keep, "text").mapInArrow(encoded, schema)

@@ -49,11 +49,13 @@ def test_pieces_hold_every_id_once(spark, odd_docs, definition):
 
 
 def test_words_are_encoded_as_whole_texts_are(definition):
-    # Made-up text: marks, special tokens, other kinds of white space, a combining accent after a space.
-    texts = ["It's  a\ttest,\x0b3rd\x0c\x1ctry\x85!!   x", "<|endoftext|>a <|start", "é ́ΑΣ Σ 日本語 🎉", "\r\n"]
+    # Made-up text: marks, special tokens, other kinds of white space, accents that combine.
+    texts = ["It's  a\ttest,\x0b3rd\x0c\x1ctry\x85!!   x", "<|endoftext|>a <|start", "é ́ΑΣ Σ 日本語 🎉", "\r\n", "",
+             "ÉTÉ!! don't. DOGS'. 3.5%) é... ×.. …! (a)-b-- x.'s", "<|ENDOFTEXT|>. x<|endoftext|>!?", "ß. ſ, K! İ. ª; º:"]
+    ids, sizes = packing.WordIds(definition, [1]).encode([text.encode() for text in texts])
     plain = Tokenizer.from_str(definition)
-    for text, ids in zip(texts, packing.WordIds(definition).encode([text.encode() for text in texts])):
-        assert np.frombuffer(ids, np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes))):
+        assert found.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1], text
 
 
 def test_short_last_sequence_is_filled_up(spark, make_docs, definition):
