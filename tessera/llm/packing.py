@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 
 from tessera.llm.storage import stored, text_blocks
 
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Distinct words whose ids a worker remembers before it starts anew.
+REMEMBERED = 500_000
 #: Where a letter or digit ends and marks begin.
 _BEFORE_MARKS = re.compile(rb"(?<=[a-z0-9])(?=[.,;:!?#%&*)])")
 _PLACE = "part long, tokens_before long, doc_tokens long, ids array<int>"
@@ -64,12 +65,19 @@ class WordIds:
         if len(self.known) >= REMEMBERED:
             self._forget()
         new = [word for word in words if word not in self.known]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        found = [x.ids for at in range(0, len(new), 4096) for x in self.tokenizer.encode_batch_fast(
+            [word.decode() for word in new[at:at + 4096]], add_special_tokens=False)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.sizes = np.append(self.sizes, np.array([len(ids) for ids in found], np.int64))
         self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.int32))
 
 
+@lru_cache(1)
+def _word_ids(definition: str, end_id: int) -> WordIds:
+    """One encoder for all tasks of a worker."""
+    return WordIds(definition, [end_id])
+
+
 def _spaced(text: bytes) -> bytes:
     """The text in lower case with marks apart from words, unless it may hold a special token."""
     return text if b"<|" in text else _BEFORE_MARKS.sub(b" ", text.lower())
@@ -88,9 +96,9 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     schema = T.StructType([*docs.select(keep).schema.fields, *T.StructType.fromDDL(_PLACE).fields])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value, [end_id])
+        words = _word_ids(shared.value, end_id)
         part, before = TaskContext.get().partitionId(), 0
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, max_bytes=2 << 20):
             ids, sizes = words.encode(texts)
             ends = np.append(0, np.cumsum(sizes))
             yield pa.RecordBatch.from_arrays(
