@@ -41,6 +41,7 @@ class WordIds:
 
     def __init__(self, definition: str, end: list[int]):
         self.tokenizer, self.end = Tokenizer.from_str(definition), np.array(end, np.int32)
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
@@ -65,8 +66,12 @@ class WordIds:
         if len(self.known) >= REMEMBERED:
             self._forget()
         new = [word for word in words if word not in self.known]
-        found = [x.ids for at in range(0, len(new), 4096) for x in self.tokenizer.encode_batch_fast(
-            [word.decode() for word in new[at:at + 4096]], add_special_tokens=False)]
+        # Plain letters need neither cutting nor normalising, which take longer than the merges.
+        new.sort(key=bytes.isalpha)
+        plain = next((i for i, word in enumerate(new) if word.isalpha()), len(new))
+        found = [x.ids for at in range(0, plain, 4096) for x in self.tokenizer.encode_batch_fast(
+            [word.decode() for word in new[at:min(at + 4096, plain)]], add_special_tokens=False)]
+        found += [[token.id for token in self.model.tokenize(word.decode().lower())] for word in new[plain:]]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.sizes = np.append(self.sizes, np.array([len(ids) for ids in found], np.int64))
         self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.int32))
