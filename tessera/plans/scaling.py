@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
-from tessera.sources.timing import parse_run_logs, parse_timing_sheets
+from tessera.sources.timing import parse_run_logs, parse_timing_sheets, read_timing_csv, write_timing_csv
 
 
 def best_of_runs(runs: DataFrame, by: tuple[str, ...] = ("sweep_id", "workers"),
@@ -116,6 +117,29 @@ def speedup_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
                           .alias("efficiency"))
 
 
+def compare_versions(times: DataFrame) -> DataFrame:
+    """Fastest time of each version on the same problem and workers, and how much slower it is than the best."""
+    best = times.groupBy("args", "workers", "version").agg(
+        F.count_distinct("sweep_id").alias("sweeps"), F.min("min_time_s").alias("best_time_s"))
+    # A window holds a row for each version.
+    fastest = F.min("best_time_s").over(Window.partitionBy("args", "workers"))
+    return best.withColumn("slowdown", F.try_divide("best_time_s", fastest))
+
+
+def timing_version_comparison(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each sweep's timing file, read the files of every version back and compare the versions."""
+    folder = folder or fresh_dir(spark, "timing_files")
+    best = best_of_runs(_parsed_logs(spark, data_dir), ("args", "sweep_id", "workers"))
+    labels = ("version", "args", "sweep_id")
+    write_timing_csv(best.where("version <> 'mpi'"), folder, labels)
+    write_timing_csv(best.where("version = 'mpi'"), folder, labels, "Ranks")
+    versions = [row["version"] for row in best.select("version").distinct().collect()]
+    if not versions:
+        return compare_versions(best)
+    return compare_versions(union_versions(
+        {version: read_timing_csv(spark, f"{folder}/version={version}", "args string, sweep_id long") for version in versions}))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED_LOGS = r"""
@@ -202,3 +226,10 @@ su AS (SELECT *, max(best_time_s) FILTER (WHERE workers = 1) OVER (PARTITION BY
                    / best_time_s AS speedup FROM best)
 SELECT version, workers, files, best_time_s, speedup, speedup / workers AS efficiency FROM su
 """
+
+TIMING_VERSION_COMPARISON_SQL = f"""
+WITH {_PARSED_LOGS},
+best AS (SELECT args, workers, version, count(DISTINCT sweep_id) AS sweeps, min(wall_time_s) AS best_time_s
+         FROM parsed JOIN (SELECT run_id, args FROM run_logs) USING (run_id) GROUP BY args, workers, version)
+SELECT *, best_time_s / nullif(min(best_time_s) OVER (PARTITION BY args, workers), 0) AS slowdown FROM best
+"""

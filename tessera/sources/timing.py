@@ -83,30 +83,21 @@ def parse_timing_sheets(df: DataFrame, content_col: str = "content",
         parse_double(_cell(_field(fields, header, ["Integrand"]))).alias("integrand"))
 
 
-TIMING_CSV_SCHEMA = T.StructType([
-    T.StructField("workers", T.StringType(), True),
-    T.StructField("min_time_s", T.StringType(), True),
-    T.StructField("func_calls", T.StringType(), True),
-    T.StructField("integrand", T.StringType(), True),
-])
+def write_timing_csv(best: DataFrame, folder: str, keep: Sequence[str], workers_header: str = "Threads") -> None:
+    """Write one timing CSV file for each combination of the ``keep`` columns, which name its folder."""
+    (best.select(*keep, F.col("workers").alias(workers_header), F.col("min_time_s").alias("MinTime(s)"),
+                 F.col("func_calls").alias("FuncCalls"), F.col("integral").alias("Integrand"))
+     .repartition(*keep).write.mode("append").option("header", "true").partitionBy(*keep).csv(folder))
 
 
-def read_timing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read timing CSV files (header row, values padded with leading spaces) into typed rows.
+def read_timing_csv(spark: SparkSession, paths: str | Sequence[str], keep: str = "") -> DataFrame:
+    """Read timing CSV files into typed rows, each file by its own header.
 
-    Adds ``source`` (the file path). Files without an ``Integrand`` column give
-    a null integrand; empty and ``nan`` cells are null.
+    Adds ``source`` (the file path), and the columns in ``keep`` (as DDL) that the names of
+    folders give. Columns may stand in any order and ``Integrand`` may be missing; values may have
+    spaces around them; empty and ``nan`` cells are null.
     """
-    raw = (spark.read.option("header", "true")
-           .option("ignoreLeadingWhiteSpace", "true")
-           .option("ignoreTrailingWhiteSpace", "true")
-           .option("mode", "PERMISSIVE")
-           .schema(TIMING_CSV_SCHEMA)
-           .option("enforceSchema", "true")
-           .csv(paths if isinstance(paths, str) else list(paths)))
-    return raw.select(
-        F.input_file_name().alias("source"),
-        parse_int(_cell(F.col("workers"))).alias("workers"),
-        parse_double(_cell(F.col("min_time_s"))).alias("min_time_s"),
-        parse_long(_cell(F.col("func_calls"))).alias("func_calls"),
-        parse_double(_cell(F.col("integrand"))).alias("integrand"))
+    labels = T.StructType.fromDDL(keep) if keep else T.StructType()
+    files = spark.read.schema(T.StructType([T.StructField("value", T.StringType()), *labels])).text(
+        paths if isinstance(paths, str) else list(paths), wholetext=True)
+    return parse_timing_sheets(files.withColumn("source", F.input_file_name()), "value", ("source", *labels.names)).drop("line_no")

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.ml.published import current_report, current_version
 from tessera.plans import connected, messages, models, sensors
 from tessera.sources.history import read_json_history
 from tessera.sources.readings import READING_FIELDS, decode_messages, explode_json_payloads
@@ -154,8 +155,12 @@ def test_stored_history_equals_published_messages(spark, sf_small):
     assert connected.sensor_history_roundtrip(spark, sf_small).where("history_copies <> topic_copies").count() == 0
 
 
-def test_connected_run_counts_every_reading(spark, sf_small):
-    rows = connected.sensor_alert_report(spark, sf_small).collect()
+def test_connected_run_counts_every_reading(spark, sf_small, scratch_dir):
+    models.sensor_model_training(spark, sf_small, f"{scratch_dir}/model")
+    trained = current_version(spark, f"{scratch_dir}/model")
+    rows = connected.sensor_alert_report(spark, sf_small, f"{scratch_dir}/model").collect()
+    assert current_version(spark, f"{scratch_dir}/model") > trained
+    assert current_report(spark, f"{scratch_dir}/model").columns[:3] == ["timestamp", "trainCount", "testCount"]
     assert sum(r["readings"] for r in rows) == sensors.history_readings(spark, sf_small).count()
     assert all(0 <= r["predicted_alerts"] <= r["scored"] <= r["readings"] for r in rows)
 
