@@ -1,14 +1,7 @@
-"""Period filters, cohort splits and per-cohort moments.
-
-Moments are computed in one grouped aggregate per call: Spark runs it as a
-partial aggregate on each input partition, then a final merge, so a hot key
-(one product holding a tenth of all ratings) is reduced before any shuffle.
-"""
+"""Period filters and cohort splits."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,39 +40,3 @@ def cohort_of(value: str | Column, pivot: float = 3.0) -> Column:
     return (F.when(~is_measured(v), F.lit(None).cast("string"))
              .when(v > F.lit(pivot), F.lit(ABOVE))
              .when(v < F.lit(pivot), F.lit(BELOW)))
-
-
-def cohort_moments(df: DataFrame, value: str, cohort_col: str = "cohort",
-                   by: Sequence[str] = (), distinct: str | None = None) -> DataFrame:
-    """Mean, sample variance, row count and (optionally) exact distinct count per cohort.
-
-    One row per ``(*by, cohort)`` present. Rows whose cohort is null are ignored.
-    ``var`` is null for a single row; ``distinct_n`` counts distinct non-null
-    values of ``distinct`` compared as exact strings.
-    """
-    aggs = [F.avg(value).alias("mean"),
-            F.var_samp(value).alias("var"),
-            F.count(F.lit(1)).alias("n")]
-    if distinct is not None:
-        aggs.append(F.count_distinct(distinct).alias("distinct_n"))
-    return (df.filter(F.col(cohort_col).isNotNull())
-              .groupBy(*by, cohort_col)
-              .agg(*aggs))
-
-
-def pivot_cohorts(moments: DataFrame, by: Sequence[str], first: str = ABOVE,
-                  second: str = BELOW, cohort_col: str = "cohort",
-                  fields: Sequence[str] = ("mean", "var", "n")) -> DataFrame:
-    """Turn long per-cohort rows into one row per group with ``<cohort>_<field>`` columns.
-
-    The input holds at most two rows per group, so this second aggregate is
-    small whatever the size of the original data.
-    """
-    aggs = []
-    for name in (first, second):
-        for field in fields:
-            aggs.append(F.max(F.when(F.col(cohort_col) == F.lit(name), F.col(field)))
-                        .alias(f"{name}_{field}"))
-    if by:
-        return moments.groupBy(*by).agg(*aggs)
-    return moments.agg(*aggs)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.student_t import t_test_p_value
-from tessera.operators.cohorts import cohort_moments, pivot_cohorts
 
 
 def welch_columns(m1: Column, v1: Column, n1: Column,
