@@ -7,7 +7,7 @@ the shared working area and read again, so that a lost executor costs one stage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontamination, language_id, secret_scan, simhash
@@ -17,15 +17,32 @@ from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 
+def with_text_apart(docs: DataFrame) -> DataFrame:
+    """``text``, and all columns but it in ``others``, where no result can take the place of one."""
+    return docs.select("text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("others"))
+
+
+def as_before(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """Undo :func:`with_text_apart`: the columns of ``docs``, apart from those in ``changed``."""
+    columns = {c: F.col("others")[c] for c in docs.columns} | {"text": F.col("text")} | changed
+    return rows.select(*(value.alias(c) for c, value in columns.items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letters); name missing languages."""
-    found = language_id.identify(docs, language_id.train(docs.where(~held_out())))
-    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    """Drop documents without a language (null text, or no letters); name missing languages.
+
+    Repeated rows are judged alike, so all of them stay or go.
+    """
+    found = language_id.identify(with_text_apart(docs), language_id.train(docs.where(~held_out())))
+    return as_before(found.where(F.col("lang_pred") != language_id.UNDETERMINED), docs,
+                     lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked."""
+    """Keep one document of each group whose fingerprints are linked.
+
+    Repeated rows are such a group, and so are all texts without a word, null ones included.
+    """
     return simhash.keep_one_per_group(docs)
 
 
@@ -40,14 +57,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts and keep every document."""
-    return (secret_scan.redact(docs, secret_scan.learn_word_costs(docs))
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    """Replace secrets in the texts and keep every document, repeated rows and null texts included."""
+    redacted = secret_scan.redact(with_text_apart(docs), secret_scan.learn_word_costs(docs))
+    return as_before(redacted, docs, n_chars=F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; returns ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens``."""
+    """Encode the texts; returns ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens``.
+
+    Every row is encoded by itself, repeated ones too. Null and empty texts have no ids.
+    """
     return bpe.encode(docs, tokenizer_ranks()).select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
