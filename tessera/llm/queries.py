@@ -27,7 +27,11 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts of the fixed formats, a digest, and all spans."""
+    """Secrets in every document: counts of the fixed formats, a digest, and all spans.
+
+    ``guesses_log10`` holds a number for each span: what its value costs to guess, as a power
+    of ten, or null for formats that no one would guess.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = secret_scan.scan(docs, secret_scan.learn_word_costs(docs)).drop("text")
     formats = secret_scan.KINDS[:3]
@@ -42,7 +46,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in formats),
         F.sha2(listed(of_kind(*formats)).cast("binary"), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        listed(F.col("spans")).alias("spans"), F.col("spans.guesses_log10").alias("guesses_log10"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

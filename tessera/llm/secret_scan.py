@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -151,7 +153,9 @@ def learn_word_costs(docs: DataFrame, min_share: float = MIN_WORD_SHARE) -> dict
     occurrences come to the driver. Values in a credential context, and runs that mix letters
     and digits, teach no words: a secret that many documents share stays hard to guess.
     """
-    prose = F.regexp_replace("text", f"(?iU)({_NAMED}){_VALUE}", "$1 ")
+    low = F.lower("text")
+    in_context = reduce(or_, (F.contains(low, F.lit(mark.decode())) for mark in _CONTEXT_MARKS))
+    prose = F.when(in_context, F.regexp_replace("text", f"(?iU)({_NAMED}){_VALUE}", "$1 ")).otherwise(F.col("text"))
     counts = stored(docs.select(F.explode(words(prose)).alias("word")).groupBy("word").agg(
         F.count("*").alias("n")), "word_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -71,7 +71,9 @@ def near_duplicate_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     Returns pairs ``a``, ``b``. Of the fingerprints that share a variant, each is linked to
     the smallest, not to all others, so a dense group of n gives about n links for each
-    variant and stays connected. ``prints`` should be a stored table: it is counted first.
+    variant and stays connected. With an odd ``max_bits`` two fingerprints meet off the middle:
+    one of them is a bit closer to the variant, and only such a one is linked to. ``prints``
+    should be a stored table: it is counted first.
     """
     flips = (max_bits + 1) // 2
     lead = min(24, max(4, int(np.ceil(np.log2(max(1, prints.count()) / GROUP_TARGET + 1)))))
@@ -88,9 +90,8 @@ def near_duplicate_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         prints_in = group["fingerprint"].to_numpy().view(np.uint64)
         low = np.uint64((1 << (BITS - lead)) - 1)
         pairs = [np.zeros((0, 2), np.uint64)]
-        pairs += _meetings(prints_in & low, prints_in, group["flips_left"].to_numpy(), BITS - lead)
+        pairs += _meetings(prints_in & low, prints_in, group["flips_left"].to_numpy(), BITS - lead, max_bits % 2)
         found = np.unique(np.concatenate(pairs), axis=0)
-        found = found[np.bitwise_count(found[:, 0] ^ found[:, 1]) <= max_bits]
         return pa.table({"a": found[:, 0].view(np.int64), "b": found[:, 1].view(np.int64)})
 
     return sent.groupBy("leading").applyInArrow(meet, "a long, b long").distinct()
@@ -107,11 +108,13 @@ def _flip_masks(bits: int, flips: int) -> np.ndarray:
                      for chosen in combinations(range(bits), n)], np.uint64)
 
 
-def _meetings(low: np.ndarray, prints: np.ndarray, flips: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+def _meetings(low: np.ndarray, prints: np.ndarray, flips: np.ndarray, bits: int,
+              spare: int) -> Iterator[np.ndarray]:
     """Pairs (smallest, other) of fingerprints that share a variant.
 
     ``low`` holds what is still free to vary of each fingerprint: its lowest ``bits`` bits,
-    of which ``flips`` may change. Input too large to write out at once is split by the
+    of which ``flips`` may change. The smallest is chosen among those that reach the variant
+    with at least ``spare`` of their flips left. Input too large to write out at once is split by the
     highest free bit, flipped variants going to the other half.
     """
     size = sum(int((flips == f).sum()) * len(_flip_masks(bits, int(f))) for f in np.unique(flips))
@@ -121,7 +124,7 @@ def _meetings(low: np.ndarray, prints: np.ndarray, flips: np.ndarray, bits: int)
         rest = low & (top - np.uint64(1))
         for half in (False, True):
             keep = (is_set == half) | (flips > 0)
-            yield from _meetings(rest[keep], prints[keep], (flips - (is_set != half))[keep], bits - 1)
+            yield from _meetings(rest[keep], prints[keep], (flips - (is_set != half))[keep], bits - 1, spare)
         return
     variants, owners = [], []
     for f in np.unique(flips):
@@ -138,12 +141,14 @@ def _meetings(low: np.ndarray, prints: np.ndarray, flips: np.ndarray, bits: int)
         return
     at = np.minimum(np.searchsorted(shared, variants), len(shared) - 1)
     hits = np.flatnonzero(shared[at] == variants)
-    owner = prints[np.concatenate([np.repeat(chosen, n) for chosen, n in owners])[hits]]
-    order = np.lexsort((owner, at[hits]))
-    owner, variant = owner[order], at[hits][order]
+    row = np.concatenate([np.repeat(chosen, n) for chosen, n in owners])[hits]
+    far = flips[row] - np.bitwise_count(variants[hits] ^ low[row]).astype(np.int64) < spare
+    order = np.lexsort((prints[row], far, at[hits]))
+    owner, far, variant = prints[row][order], far[order], at[hits][order]
     first = np.flatnonzero(np.r_[True, variant[1:] != variant[:-1]])
-    smallest = np.repeat(owner[first], np.diff(np.r_[first, len(owner)]))
-    yield np.unique(np.stack([smallest, owner], axis=1)[smallest != owner], axis=0)
+    sharing = np.diff(np.r_[first, len(owner)])
+    smallest, linked = np.repeat(owner[first], sharing), np.repeat(~far[first], sharing)
+    yield np.unique(np.stack([smallest, owner], axis=1)[linked & (smallest != owner)], axis=0)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

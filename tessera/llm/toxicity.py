@@ -12,7 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from tessera.llm.storage import schema_with, stored, text_blocks
 #: Letters that a digit or symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
-#: Bits that the channel charges for a lookalike, a dropped symbol, and a repeated letter kept double.
-SWAPPED, DROPPED, DOUBLED = 1.0, 4.0, 1.0
+#: Bits that the channel charges for a lookalike, a dropped symbol, a letter written three or more
+#: times kept double, and one written twice read as single.
+SWAPPED, DROPPED, DOUBLED, HALVED = 1.0, 4.0, 1.0, 4.0
 #: Labelled documents that the classifier learns from, at most.
 MAX_LABELLED = 200_000
 #: Tokens that a task remembers before it starts anew.
@@ -37,7 +38,10 @@ _EDGES = re.compile(r"^([^\w\s])\1\1+|([^\w\s])\2\2+$|^[.,;:?\"'()\[\]{}<>%#&]+|
 _PUNCTUATION = ".,;:?\"'()[]{}<>%#&"
 _INNER = re.compile(r"[.,;:?\"'()\[\]{}<>%#&/\\_~=-]+")
 _TRIPLE = re.compile(r"(.)\1\1+")
-_SPACED = re.compile(rb"(?<![^\s])(?:[a-z0-9@$!*] ){2,}[a-z0-9@$!*](?![^\s.,!?])")
+_DOUBLE = re.compile(r"(.)\1")
+#: Single characters set apart by spaces; outside ASCII, a character takes two to four bytes.
+_SPACED = re.compile(rb"(?<![^\s])(?:(?:[a-z0-9@$!*]|[\xc2-\xf4][\x80-\xbf]{1,3}) ){2,}"
+                     rb"(?:[a-z0-9@$!*]|[\xc2-\xf4][\x80-\xbf]{1,3})(?![^\s.,!?])")
 
 
 class Restorer:
@@ -58,18 +62,31 @@ class Restorer:
                 return spent + 8
             context &= (1 << 8 * ((context.bit_length() + 7) // 8 - 1)) - 1
 
+    def _is_usual(self, word: str) -> bool:
+        """Whether the corpus often holds every letter of the word after the ones before it."""
+        text = b" " + word.encode() + b" "
+        return all(int.from_bytes(text[max(0, at - MAX_ORDER):at + 1], "big") in self.bits
+                   for at in range(1, len(text)))
+
+    def _is_plain(self, word: str) -> bool:
+        """Whether nothing in the word needs restoring: letters only, none repeated in an unusual place."""
+        return word.isalpha() and (not _DOUBLE.search(word) or not _TRIPLE.search(word) and self._is_usual(word))
+
+    @staticmethod
+    def readings(char: str, n: int) -> list[tuple[str, float]]:
+        """What a character written ``n`` times in a row may stand for, and the channel's charge in bits."""
+        letters = char if char.isalpha() else LOOKALIKES.get(char, "")
+        charge = 0.0 if char.isalpha() else SWAPPED
+        copies = {1: 0.0} if n == 1 else {1: HALVED, 2: 0.0} if n == 2 else {1: 0.0, 2: DOUBLED}
+        found = [(letter * c, charge + extra) for letter in letters for c, extra in copies.items()]
+        return found if char.isalpha() else [*found, ("", DROPPED)]
+
     def decode(self, disguised: str) -> tuple[str, float]:
         """The cheapest reading of one disguised word, and its cost in bits."""
         # For each context of the next letter, the cheapest way to get there.
         paths = {b" ": (0.0, "")}
         for run in re.finditer(r"(.)\1*", disguised):
-            char, n = run[1], len(run[0])
-            letters = char if char.isalpha() else LOOKALIKES.get(char, "")
-            charge = 0.0 if char.isalpha() else SWAPPED
-            copies = (n,) if n <= 2 else (1, 2)
-            readings = [(letter * c, charge + DOUBLED * (n > 2 and c > 1)) for letter in letters for c in copies]
-            if not char.isalpha():
-                readings.append(("", DROPPED))
+            readings = self.readings(run[1], len(run[0]))
             further: dict[bytes, tuple[float, str]] = {}
             for before, (spent, text) in paths.items():
                 for reading, cost in readings:
@@ -86,7 +103,7 @@ class Restorer:
     def words(self, token: str) -> list[str]:
         """The words in a token (text without white space), restored where they are disguised."""
         token, found = token.lower(), []
-        if (bare := token.strip(_PUNCTUATION)).isalpha() and not _TRIPLE.search(bare):
+        if self._is_plain(bare := token.strip(_PUNCTUATION)):
             return [bare]  # most tokens: nothing is disguised
         while (bare := _EDGES.sub("", token)) != token:
             token = bare
@@ -94,7 +111,7 @@ class Restorer:
         if len(parts) > 2 and all(len(part) == 1 for part in parts):
             parts = ["".join(parts)]
         for part in parts:
-            if part.isalpha() and not _TRIPLE.search(part):
+            if self._is_plain(part):
                 found.append(part)
             elif any(map(str.isalpha, part)):
                 found.append(self.decode(part)[0])
@@ -104,10 +121,13 @@ class Restorer:
         """Words whose letters stand apart, where reading them as one word is cheaper."""
         found = []
         for match in _SPACED.finditer(text):
-            letters = match[0].decode().split()
-            word, bits = self.decode("".join(letters))
-            if bits < sum(self.decode(letter)[1] for letter in letters):
-                found.append(word)
+            for readable, run in groupby(match[0].decode().lower().split(),
+                                         lambda char: char.isalpha() or char in LOOKALIKES):
+                letters = list(run)
+                if readable and len(letters) > 2:
+                    word, bits = self.decode("".join(letters))
+                    if bits < sum(self.decode(letter)[1] for letter in letters):
+                        found.append(word)
         return found
 
 

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 
 def test_stages_keep_columns_and_clean_documents(spark, odd_docs, sf_small):
-    docs = odd_docs.select("doc_id", "text", "lang", "source", "n_chars")
+    docs = odd_docs.withColumn("lang_pred", F.lit("x"))  # some columns are named like results
     sizes = []
     for name, stage in corpus_pipeline.STAGES:
         result = stored(stage(spark, docs, sf_small), name)
         if name != corpus_pipeline.STAGES[-1][0]:
             assert result.columns == docs.columns
+            assert result.where("score != 'x' or lang_pred != 'x' or spans != 'x' or ids != 'x'").count() == 0
         docs = result
         sizes.append(docs.count())
     assert sizes == [8, 7, 7, 7, 7]
     for _, stage in corpus_pipeline.STAGES:
-        empty = odd_docs.select("doc_id", "text", "lang", "source", "n_chars").limit(0)
+        empty = odd_docs.limit(0)
         assert stage(spark, empty, sf_small).count() == 0
 
 

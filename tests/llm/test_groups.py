@@ -55,6 +55,12 @@ def test_links_join_what_all_pairs_join(spark, max_bits, monkeypatch):
     assert [found.get(x, x) for x in prints] == [prints[label] for label in labels]
 
 
+def test_odd_limit_keeps_chains_whole(spark):
+    table = spark.createDataFrame([(16,), (39,), (48,), (55,)], "fingerprint long")
+    found = components.connected_components(simhash.near_duplicate_links(table, 3)).collect()
+    assert {(r["node"], r["component"]) for r in found} == {(x, 16) for x in (16, 39, 48, 55)}
+
+
 def test_components_of_odd_graphs(spark):
     edges = [(1, 1), (5, 2), (2, 5), (2, 9), (None, 3), (7, 8)] + [(i, i + 1) for i in range(100, 140)]
     found = {r["node"]: r["component"] for r in components.connected_components(
