@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import epoch_date, with_calendar
+from tessera.functions.calendar import epoch_date, month_range_bounds, with_calendar
 from tessera.operators.cohorts import ABOVE, BELOW, cohort_of, filter_period, is_measured
+from tessera.operators.discoveries import with_adjusted_p
 from tessera.operators.welch import with_welch
 from tessera.plans.sql_helpers import student_t_p_sql, utc_date_sql, welch_sql
 from tessera.session import fresh_dir
@@ -248,6 +249,28 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        & (F.col("lines") > 1), 1)).cast("bigint").alias("rerated_pairs"))
 
 
+def ratings_changed_products(spark: SparkSession, data_dir: str, year: int = YEAR,
+                             first_month: int = FIRST_MONTH) -> DataFrame:
+    """Test for every product whether its ratings in a quarter differ from the quarter before.
+
+    The quarter starts with ``first_month``, 4 or later. Products with fewer than two ratings in
+    either quarter, or the same rating throughout each, can't be tested. ``adjusted_p`` allows for
+    the number of products: of those up to 0.05, about one in twenty is there by chance.
+    """
+    start, _ = month_range_bounds(year, first_month, first_month + 2)
+    rated = filter_period(read_ratings_table(spark, data_dir), year, first_month - 3, first_month + 2).where(
+        F.col("productId").isNotNull() & (F.abs("Rating") < float("inf")))
+    aggs = []
+    for name, in_quarter in (("before", F.col("timestamp") < start), ("after", F.col("timestamp") >= start)):
+        rating = F.when(in_quarter, F.col("Rating"))
+        aggs += [F.count(rating).alias(f"{name}_n"), F.avg(rating).alias(f"{name}_mean"),
+                 F.var_samp(rating).alias(f"{name}_var"), (F.min(rating) < F.max(rating)).alias(f"{name}_varies")]
+    testable = rated.groupBy("productId").agg(*aggs).where(
+        "before_n >= 2 and after_n >= 2 and (before_varies or after_varies)")
+    return with_adjusted_p(with_welch(testable, "after", "before").select(
+        "productId", "before_n", "after_n", "before_mean", "after_mean", "t", "df", "p"))
+
+
 def ratings_top_products(spark: SparkSession, data_dir: str, k: int = 10, year: int = YEAR,
                          first_month: int = FIRST_MONTH, last_month: int = LAST_MONTH) -> DataFrame:
     """The ``k`` products with the most ratings in a period, ties by productId (byte order).
@@ -367,6 +390,28 @@ SELECT productId, above_n, below_n, above_mean, below_mean, t, df,
 FROM w
 """
 
+_CP_T, _CP_DF = welch_sql("after_mean", "after_var", "after_n", "before_mean", "before_var", "before_n")
+
+RATINGS_CHANGED_PRODUCTS_SQL = f"""
+WITH c AS (SELECT productId, Rating, month({_DATE}) >= 4 AS later FROM product_ratings
+           WHERE year({_DATE}) = 2014 AND month({_DATE}) <= 6 AND productId IS NOT NULL AND isfinite(Rating)),
+s AS (
+  SELECT productId,
+    count(*) FILTER (WHERE NOT later) AS before_n,
+    count(*) FILTER (WHERE later) AS after_n,
+    avg(Rating) FILTER (WHERE NOT later) AS before_mean,
+    avg(Rating) FILTER (WHERE later) AS after_mean,
+    var_samp(Rating) FILTER (WHERE NOT later) AS before_var,
+    var_samp(Rating) FILTER (WHERE later) AS after_var
+  FROM c GROUP BY productId),
+w AS (SELECT *, {_CP_T} AS t, {_CP_DF} AS df FROM s),
+p AS (SELECT *, {student_t_p_sql('t', 'df')} AS p FROM w WHERE t IS NOT NULL),
+k AS (SELECT *, p * count(*) OVER () / count(*) OVER (ORDER BY p) AS raised FROM p)
+SELECT productId, before_n, after_n, before_mean, after_mean, t, df, p,
+       min(raised) OVER (ORDER BY p DESC) AS adjusted_p
+FROM k
+"""
+
 RATINGS_MONTHLY_PROFILE_SQL = f"""
 WITH r AS (SELECT CAST(year({_DATE}) AS INTEGER) AS year, CAST(month({_DATE}) AS INTEGER) AS month,
                   CASE WHEN Rating IS NOT NULL AND NOT isnan(Rating) THEN Rating END AS rated,

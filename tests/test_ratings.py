@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, duckdb_connection
 from tessera.functions.calendar import month_range_bounds, with_calendar
 from tessera.operators.cohorts import filter_period
+from tessera.operators.discoveries import with_adjusted_p
 from tessera.plans import ratings as R
 from tessera.plans.sql_helpers import utc_date_sql
 from tessera.sources.ratings import RATINGS_SCHEMA, read_ratings_csv, write_ratings_csv
@@ -20,6 +21,7 @@ CASES = [
     (lambda s, d: R.ratings_quarter_welch(s, d, announce=False), R.RATINGS_QUARTER_WELCH_SQL),
     (R.ratings_welch_by_quarter, R.RATINGS_WELCH_BY_QUARTER_SQL),
     (R.ratings_welch_by_product, R.RATINGS_WELCH_BY_PRODUCT_SQL),
+    (R.ratings_changed_products, R.RATINGS_CHANGED_PRODUCTS_SQL),
     (R.ratings_monthly_profile, R.RATINGS_MONTHLY_PROFILE_SQL),
     (R.ratings_quality_report, R.RATINGS_QUALITY_REPORT_SQL),
     (R.ratings_top_products, R.RATINGS_TOP_PRODUCTS_SQL),
@@ -128,3 +130,14 @@ def test_approx_distinct_within_five_percent(spark, sf_test):
     for r in joined:
         assert r["rows"] == r["rows_exact"]
         assert abs(r["approx_products"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_adjusted_p_values_match_the_definition(spark):
+    tests = [0.0, 0.0, 0.01, 0.011, 0.012, 0.04, 0.04, 0.04, 0.2, 0.5, 0.5, 0.9, 1.0] + [i / 997 for i in range(300)]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate([*tests, None])], "id int, p double").repartition(5)
+    found = {r["id"]: r["adjusted_p"] for r in with_adjusted_p(table).collect()}
+    assert found.pop(len(tests)) is None and len(found) == len(tests)
+    for i, p in enumerate(tests):
+        least = min(len(tests) * q / sum(x <= q for x in tests) for q in tests if q >= p)
+        assert found[i] == pytest.approx(least) and p <= found[i] <= 1
+    assert with_adjusted_p(table.limit(0)).count() == 0
