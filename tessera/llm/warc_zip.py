@@ -3,7 +3,8 @@
 An archive is a ZIP file whose members are stored, not compressed: ``archive/data.warc.gz``
 holds the records, each a gzip member of its own, and ``indexes/index.cdxj`` their places.
 A reader needs the ZIP directory at the end of the file and the index; then it fetches each
-record by its byte range, without unpacking anything else.
+record by its byte range, without unpacking anything else. Archives of other tools, with several
+record files and indexes, are read alike.
 
 Archives are reached through Arrow's file systems, so their folder may be a local or mounted
 path (``file:``) or an object store or HDFS that Arrow supports on every executor.
@@ -29,10 +30,16 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored, text_blocks
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: Endings of index files; one that ends in .gz is unpacked first.
+INDEX_ENDINGS = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
+#: Bytes of records that a task should fetch.
+FETCHED_BYTES = 32 << 20
 #: Size at which a task closes an archive and starts the next.
 ARCHIVE_BYTES = 1 << 30
 _URN = "urn:page:"
 
+PLACES = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("length", pa.int64())])
+
 _END = struct.Struct("<4s4H2IH")
 _END64_PLACE = struct.Struct("<4sIQI")
 _END64 = struct.Struct("<4sQ2H2I4Q")
@@ -43,6 +50,8 @@ _LOCAL = struct.Struct("<4s5H3I2H")
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder[5:].lstrip("/")
+    if folder.startswith(("s3a:", "s3n:")):  # names that only Hadoop uses
+        folder = "s3:" + folder[4:]
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
@@ -126,8 +135,8 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     """Start and length of every stored member's bytes, from the directory of a ZIP file.
 
     Reads the end record, the ZIP64 end record if there is one, the central directory and
-    the members' local headers. Raises ``ValueError`` for a file that isn't a ZIP file, and
-    for a compressed member.
+    the members' local headers. Leaves out compressed members, since nothing in them has a byte
+    range. Raises ``ValueError`` for a file that isn't a ZIP file.
     """
     size = file.size()
     tail_start = max(0, size - _END.size - 0xFFFF)
@@ -150,7 +159,7 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
         packed, header = _zip64_values(directory[at + name_len:at + name_len + extra_len], full, packed, header)
         at += name_len + extra_len + note_len
         if method:
-            raise ValueError(f"{name} is compressed, so its records have no byte ranges")
+            continue
         *_, name_len, extra_len = _LOCAL.unpack(file.read_at(_LOCAL.size, header))
         members[name] = header + _LOCAL.size + name_len + extra_len, packed
     return members
@@ -168,47 +177,101 @@ def _zip64_values(extra: bytes, full: int, packed: int, header: int) -> tuple[in
     return packed, header
 
 
+def _indexed(lines: bytes) -> Iterator[dict]:
+    """The entries of an index: a key, a time and a JSON object in each line, after lines that start with "!"."""
+    for line in lines.decode().split("\n"):
+        if line.strip() and not line.startswith("!"):
+            entry = json.loads(line.split(" ", 2)[2])
+            yield entry | {"filename": entry["filename"].removeprefix("archive/")}
+
+
 def record_places(archives: DataFrame) -> DataFrame:
-    """List the records of archives (column ``archive``): ``archive``, ``start``, ``length``."""
+    """List the records of archives (column ``archive``): ``archive``, ``start``, ``length``.
+
+    Takes every line of every index in an archive; each names the file that holds its record.
+    Raises ``ValueError`` where there is no index, or no such file, among the stored members.
+    """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x for batch in batches for x in batch.column(0).to_pylist()):
             files, name = _open_folder(path)
             with files.open_input_file(name) as file:
                 members = zip_members(file)
-                start, length = members[INDEX]
-                base, _ = members[RECORDS]
-                places = [json.loads(line.split(" ", 2)[2]) for line in file.read_at(length, start).decode().splitlines()]
-            yield pa.RecordBatch.from_pydict({"archive": [path] * len(places),
-                                              "start": [base + x["offset"] for x in places],
-                                              "length": [x["length"] for x in places]})
+                indexes = [x for x in members if x.startswith("indexes/") and x.endswith(INDEX_ENDINGS)]
+                if not indexes:
+                    raise ValueError(f"{path} has no stored index")
+                for index in indexes:
+                    start, length = members[index]
+                    lines = file.read_at(length, start)
+                    places = list(_indexed(gzip.decompress(lines) if index.endswith(".gz") else lines))
+                    if missing := {x["filename"] for x in places} - {x.removeprefix("archive/") for x in members}:
+                        raise ValueError(f"{path} has no stored {min(missing)}")
+                    yield pa.RecordBatch.from_pydict({
+                        "archive": [path] * len(places),
+                        "start": [members[f"archive/{x['filename']}"][0] + int(x["offset"]) for x in places],
+                        "length": [int(x["length"]) for x in places]}, PLACES)
 
     return archives.select("archive").mapInArrow(listed, "archive string, start long, length long")
 
 
+def _fields(lines: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case, without the first line."""
+    pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """An HTTP body sent in chunks, each after a line with its size."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0 and (size := int(body[at:end].split(b";")[0], 16)):
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts)
+
+
 def read_record(data: bytes) -> dict:
-    """Take one gzip-packed WARC record apart: its fields and, for a response, the payload."""
-    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    full = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == "response" and (len(payload) != full or payload_digest(payload) != digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
+    """Take one WARC record apart, packed by gzip or not: its fields and its payload.
+
+    Revisits have no payload; their length and digest are those that the record states. A
+    SHA-1 digest must fit the payload as sent or with its chunks joined, else the record is
+    damaged and raises ``ValueError``.
+    """
+    head, _, rest = (data if data.startswith(b"WARC/") else gzip.decompress(data)).partition(b"\r\n\r\n")
+    fields = _fields(head)
+    block, http = rest[:int(fields["content-length"])], {}
+    payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    kind, stated = fields["warc-type"], fields.get("warc-payload-digest", "")
+    digest = stated.removeprefix("sha1:") if stated.startswith("sha1:") else None
+    if kind == "revisit":
+        size, payload = http.get("content-length"), None
+    else:
+        if len(block) < int(fields["content-length"]):
+            raise ValueError(f"record {fields['warc-record-id']} is cut off")
+        as_sent = payload
+        if http.get("transfer-encoding", "").lower() == "chunked":
+            payload = _joined_chunks(payload)
+        if digest and digest not in (payload_digest(payload), payload_digest(as_sent)):
+            raise ValueError(f"damaged record {fields['warc-record-id']}")
+        size, digest = len(payload), payload_digest(payload)
 
     def page(field: str) -> int | None:
         name = fields.get(field, "").strip("<>")
         return int(name.removeprefix(_URN)) if name.startswith(_URN) else None
 
-    return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"], "payload": payload if fields["WARC-Type"] == "response" else None,
-            "payload_bytes": full, "payload_digest": digest, "refers_to": page("WARC-Refers-To")}
+    return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "payload": payload, "payload_bytes": None if size is None else int(size), "payload_digest": digest,
+            "refers_to": page("warc-refers-to")}
 
 
 def read_records(places: DataFrame) -> DataFrame:
     """Fetch records by their byte ranges (see :func:`record_places`).
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload`` (null for revisits, which have
-    none), ``payload_bytes`` and ``payload_digest`` of the full payload, and ``refers_to``.
+    none), ``payload_bytes`` and ``payload_digest`` of the full payload (null where a revisit
+    doesn't state them), and ``refers_to``. Records that :func:`write_archives` didn't write have
+    no ``page_id``.
     """
     kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                        ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -229,7 +292,10 @@ def read_records(places: DataFrame) -> DataFrame:
                     found, held = [], 0
             yield pa.RecordBatch.from_pylist(found, kinds)
 
-    # Archives differ in size, so ranges of them, in the order they lie in, go to the tasks.
-    return places.repartitionByRange("archive", "start").sortWithinPartitions("archive", "start").mapInArrow(
+    # Archives differ in size, so ranges of them, in the order they lie in, go to the tasks. The table
+    # of places is small for what it points to, so the records' length sets the number of tasks.
+    places = stored(places, "places")
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // FETCHED_BYTES
+    return places.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start").mapInArrow(
         fetched, "page_id long, url string, record_type string, payload binary, payload_bytes long, "
                  "payload_digest string, refers_to long")

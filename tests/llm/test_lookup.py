@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
+import json
 import re
 import zipfile
 
@@ -112,6 +114,43 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert warc_zip.read_records(warc_zip.record_places(none)).count() == 0
 
 
+def test_archives_of_other_tools(spark, scratch_dir, monkeypatch):
+    def record(kind, url, http, body, **more):
+        block = http + b"\r\n\r\n" + body if http else body
+        fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": url,
+                  "Content-Length": len(block), **{k.replace("_", "-"): v for k, v in more.items()}}
+        return ("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n").encode() + block + b"\r\n\r\n"
+
+    http = {"content_type": "application/http; msgtype=response"}
+    ok = b"HTTP/1.1 200 OK\r\nServer: x"
+    records = {
+        "one.warc.gz": [record("response", "http://a/1", ok, b"<p>1</p>", **http),
+                        record("response", "http://a/2", ok + b"\r\ntransfer-encoding: chunked",
+                               b"3\r\n<p>\r\n5;x\r\n2</p>\r\n0\r\n\r\n", **http,
+                               WARC_Payload_Digest="sha1:" + warc_zip.payload_digest(b"<p>2</p>"))],
+        "two.warc": [record("resource", "http://a/3", b"", b"plain", content_type="text/plain"),
+                     record("revisit", "http://a/1", ok, b"", **http, WARC_Payload_Digest="sha256:00")]}
+    path = f"{scratch_dir}/other.wacz"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("pages/pages.jsonl", "{}" * 99, zipfile.ZIP_DEFLATED)
+        for number, (name, parts) in enumerate(records.items()):
+            parts = [gzip.compress(part) if name.endswith(".gz") else part for part in parts]
+            archive.writestr(f"archive/{name}", b"".join(parts))
+            lines = ["!meta 0 {}"] + [f"a)/{i} 2024 " + json.dumps(
+                {"offset": str(sum(map(len, parts[:i]))), "length": str(len(part)), "filename": name})
+                for i, part in enumerate(parts)]
+            index = "\n".join(lines).encode()
+            archive.writestr(f"indexes/{number}.cdx" + ".gz" * number, gzip.compress(index) if number else index)
+    monkeypatch.setattr(warc_zip, "FETCHED_BYTES", 200)
+    found = warc_zip.read_records(warc_zip.record_places(spark.createDataFrame([(path,)], "archive string")))
+    assert found.rdd.getNumPartitions() > 1
+    assert {(r["record_type"], r["url"][-1], bytes(r["payload"] or b""), r["payload_bytes"]) for r in found.collect()} == {
+        ("response", "1", b"<p>1</p>", 8), ("response", "2", b"<p>2</p>", 8), ("resource", "3", b"plain", 5),
+        ("revisit", "1", b"", None)}
+    with pytest.raises(ValueError):
+        warc_zip.read_record(record("response", "http://a", ok, b"x", **http, WARC_Payload_Digest="sha1:no"))
+
+
 @pytest.mark.parametrize("limit", [1 << 31, 10])
 def test_zip_directory(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)  # 10 makes the writer use ZIP64 records
