@@ -62,15 +62,20 @@ class Restorer:
                 return spent + 8
             context &= (1 << 8 * ((context.bit_length() + 7) // 8 - 1)) - 1
 
-    def _is_usual(self, word: str) -> bool:
-        """Whether the corpus often holds every letter of the word after the ones before it."""
-        text = b" " + word.encode() + b" "
-        return all(int.from_bytes(text[max(0, at - MAX_ORDER):at + 1], "big") in self.bits
-                   for at in range(1, len(text)))
+    def _is_usual(self, before: str, letter: str) -> bool:
+        """Whether the corpus often holds a letter after the ones before it in a word."""
+        context = f" {before}".encode()[-MAX_ORDER:]
+        return int.from_bytes(context, "big") << 8 | letter.encode()[0] in self.bits
 
     def _is_plain(self, word: str) -> bool:
-        """Whether nothing in the word needs restoring: letters only, none repeated in an unusual place."""
-        return word.isalpha() and (not _DOUBLE.search(word) or not _TRIPLE.search(word) and self._is_usual(word))
+        """Whether nothing in the word needs restoring: only letters, and none repeated for disguise.
+
+        A letter written twice looks like a disguise if the second is unusual there, but what
+        follows would be usual after the first.
+        """
+        return word.isalpha() and (not _DOUBLE.search(word) or not _TRIPLE.search(word) and not any(
+            not self._is_usual(word[:pair.end() - 1], pair[1])
+            and self._is_usual(word[:pair.end() - 1], f"{word} "[pair.end()]) for pair in _DOUBLE.finditer(word)))
 
     @staticmethod
     def readings(char: str, n: int) -> list[tuple[str, float]]:
