@@ -210,3 +210,16 @@ def test_archive_has_each_offset_once(spark, sf_small, scratch_dir):
     archive_stream(spark, topic, table, checkpoint)
     landed = spark.read.parquet(table)
     assert landed.count() == records.count() == landed.select("offset").distinct().count()
+
+
+def test_shares_hold_a_topic_once(spark, sf_small, scratch_dir):
+    """A backlog is drained by several streams, segments outside the shares' folders included."""
+    records = spark.read.parquet(f"{sf_small}/sensor_messages.parquet").select(*RECORD_SCHEMA.names)
+    topic = FolderTopic(f"{scratch_dir}/topic", segment_size=100)
+    write_topic_segments(records.where("offset % 5 > 0"), topic.path, 100)
+    records.where("offset % 5 = 0").write.option("maxRecordsPerFile", 100).mode("append").parquet(topic.path)
+    archive_stream(spark, topic, f"{scratch_dir}/table", f"{scratch_dir}/ckpt", 100)
+    landed = spark.read.parquet(f"{scratch_dir}/table")
+    assert sorted(landed.select("offset").collect()) == sorted(records.select("offset").collect())
+    assert landed.groupBy("batchId").count().agg(F.max("count")).first()[0] <= 100
+    assert landed.selectExpr("batchId % 8").distinct().count() > 1
