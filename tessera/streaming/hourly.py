@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.readings import decode_messages
-from tessera.sources.topic import DEFAULT_MAX_PER_TRIGGER, FolderTopic, KafkaTopic, read_message_stream
+from tessera.sources.topic import FolderTopic, KafkaTopic, read_message_stream
 from tessera.streaming.consumer import overwrite_batch
 
 HOUR_KEYS = ["sensor_id", "hour"]
@@ -35,8 +35,11 @@ def hourly_statistics(records: DataFrame) -> DataFrame:
 
 
 def update_hours(spark: SparkSession, source: KafkaTopic | FolderTopic, folder: str,
-                 max_per_trigger: int = DEFAULT_MAX_PER_TRIGGER) -> None:
-    """Take in what the topic holds beyond the last run, then stop."""
+                 max_per_trigger: int | None = None) -> None:
+    """Take in what the topic holds beyond the last run, then stop.
+
+    Every micro-batch opens the whole memory of the stream, so by default one takes all there is.
+    """
     query = (hourly_statistics(read_message_stream(spark, source, max_per_trigger)).writeStream.outputMode("update")
              .foreachBatch(lambda hours, batch_id: overwrite_batch(hours, f"{folder}/hours", batch_id))
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
