@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.ml.published import current_report, current_version
-from tessera.plans import connected, messages, models, sensors
+from tessera.plans import connected, messages, models, retraining, sensors
 from tessera.sources.history import read_json_history
 from tessera.sources.readings import READING_FIELDS, decode_messages, explode_json_payloads
+from tessera.sources.topic import FolderTopic, read_topic_batch
 from tests_plain import plain_payload, plain_reading
 
 FEATURES = ["temperature", "humidity", "pressure"]
@@ -155,6 +157,18 @@ def test_stored_history_equals_published_messages(spark, sf_small):
     assert connected.sensor_history_roundtrip(spark, sf_small).where("history_copies <> topic_copies").count() == 0
 
 
+def test_payloads_of_one_file_are_parsed_by_many_tasks(spark, scratch_dir):
+    rows = spark.createDataFrame([(i, datetime(2025, 1, 6), '[{"sensor_id":1,"temperature":1,"humidity":1,"pressure":1,"status":"ALERT"}]')
+                                  for i in range(40)], "batch_id long, fetched_at timestamp, payload string")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/sensor_batches.parquet")
+    batches, topic = spark.read.parquet(f"{scratch_dir}/sensor_batches.parquet"), FolderTopic(f"{scratch_dir}/topic")
+    sensors.ingest_batches(batches, f"{scratch_dir}/history", topic)
+    for readings in (read_topic_batch(spark, topic).select("partition"),
+                     sensors.history_readings(spark, scratch_dir).select(F.spark_partition_id()),
+                     retraining.weekly_readings(batches).select(F.spark_partition_id())):
+        assert readings.count() == 40 and readings.distinct().count() > 1
+
+
 def test_connected_run_counts_every_reading(spark, sf_small, scratch_dir):
     models.sensor_model_training(spark, sf_small, f"{scratch_dir}/model")
     trained = current_version(spark, f"{scratch_dir}/model")
