@@ -22,10 +22,13 @@ def stand_in_scored(records: DataFrame) -> DataFrame:
 def store_scored(scored: DataFrame, paths: StreamPaths) -> None:
     """Write predictions and metrics of whole batches, each in place of what it wrote before.
 
-    ``scored`` has ``batchId``, ``prediction`` and ``latency_ms``, and may hold many batches.
+    ``scored`` has ``batchId``, ``prediction`` and ``latency_ms``, and may hold many batches. Each
+    batch has files of its own, however small, so the work is dealt out by their number, not their size.
     """
+    tasks = 2 * scored.sparkSession.sparkContext.defaultParallelism
+    dealt = F.xxhash64("batchId")  # by ``batchId`` alone, Spark may reuse the metrics' own, merged partitions
     for rows, folder in ((scored, paths.predictions), (batch_metrics(scored), paths.metrics)):
-        (rows.repartition("batchId").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartition(tasks, dealt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batchId").parquet(folder))
 
 
