@@ -9,7 +9,7 @@ from tessera.ml.models import cross_validate_forest, evaluate, fit_rows
 from tessera.ml.published import publish
 from tessera.plans.models import can_train
 from tessera.session import fresh_dir
-from tessera.sources.readings import explode_json_payloads
+from tessera.sources.readings import explode_json_payloads, spread_long_history
 from tessera.sources.tables import read_table
 
 REPORT = "week_start date, trainCount long, testCount long, auc double, accuracy double, f1 double"
@@ -20,7 +20,8 @@ def weekly_readings(batches: DataFrame) -> DataFrame:
     # Days since 1970-01-05, a Monday, are cut to whole weeks.
     days = F.floor(F.unix_seconds("fetched_at") / 86400) - 4
     week = F.date_from_unix_date((F.floor(days / 7) * 7 + 4).cast("int"))
-    return fit_rows(explode_json_payloads(batches, keep=("fetched_at",)).withColumn("week_start", week))
+    payloads = spread_long_history(batches.select("fetched_at", "payload"))
+    return fit_rows(explode_json_payloads(payloads, keep=("fetched_at",)).withColumn("week_start", week))
 
 
 def retrain_weekly(batches: DataFrame, path: str) -> DataFrame:

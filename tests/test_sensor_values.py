@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.ml.published import current_report, current_version
 from tessera.plans import connected, messages, models, sensors
 from tessera.sources.history import read_json_history
-from tessera.sources.readings import READING_FIELDS, decode_messages, explode_json_payloads
+from tessera.sources.readings import MANY_PAYLOADS, READING_FIELDS, decode_messages, explode_json_payloads
 from tessera.sources.topic import FolderTopic, read_topic_batch
 from tests_plain import plain_payload, plain_reading
 
@@ -181,3 +181,15 @@ def test_reloaded_model_predicts_alike(spark, sf_small):
     assert models.model_roundtrip(spark, sf_small).where(~F.col("same")).count() == 0
     report = models.logistic_training(spark, sf_small).first()
     assert 0.5 < report["auc"] <= 1
+
+
+def test_long_histories_are_parsed_by_many_tasks(spark, scratch_dir):
+    def tasks(payloads):
+        # Made-up payloads of one reading each, all in one file.
+        batches = spark.range(payloads).selectExpr("id batch_id", """'[{"sensor_id":1}]' payload""")
+        batches.coalesce(1).write.parquet(f"{scratch_dir}/{payloads}/sensor_batches.parquet")
+        readings = sensors.history_readings(spark, f"{scratch_dir}/{payloads}")
+        assert readings.where("sensor_id = 1").select("batch_id").distinct().count() == payloads
+        return readings.rdd.getNumPartitions()
+
+    assert tasks(MANY_PAYLOADS - 1) == 1 < tasks(MANY_PAYLOADS)
